@@ -13,17 +13,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.scalar import CHANGE_FEED_EMAIL_PATTERN, epoch_to_whole_second, full_match
 from strata.operators.cdc import ChangeFeed, latest_events, merge_changes, scd1, scd2
 from strata.operators.history import ChangeTable
 from strata.operators.quality import DROP, FAIL, WARN, Expectation, apply_expectations
 from strata.sinks.tables import TableSpace
-from strata.streaming.hops import counts_to_rows, run_checked_stream
-from strata.streaming.ingest import append_table_stream
+from strata.streaming.hops import counts_to_rows, read_keyed_upserts, run_checked_stream, run_keyed_upserts
+from strata.streaming.ingest import append_table_stream, landing_stream
 from strata.streaming.sources import stream_parquet_table
 from strata.workspace import Lakehouse, new_run_dir, read_table
 
+# Columns of a landed change-event file.
+FEED_FILE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (
+    "customer_id", "name", "email", "address", "city", "state", "zip_code", "operation")]
+    + [T.StructField("timestamp", T.DoubleType())])
 PAYLOAD = ("name", "email", "address", "city", "state", "zip_code")
 SEQUENCE = ("timestamp_datetime", "timestamp")
 FEED = ChangeFeed(keys=("customer_id",), sequence=SEQUENCE, payload=PAYLOAD)
@@ -92,6 +97,36 @@ def merge_batch(target: DataFrame, source_events: DataFrame) -> DataFrame:
     return merge_changes(target, source, FEED)
 
 
+class CustomerCdcStream:
+    """Apply landed change files to the current-customer table, one file per micro-batch.
+
+    The deciding event per key (deletes included, as tombstones with their
+    sequence) is streaming aggregation state, so events of a key spread over
+    files in any order, repeats and replayed files give the same table as
+    SCD type 1 over all events; a restart resumes from the checkpoint.  Each
+    micro-batch stores the keys it changed; reading resolves the latest row
+    per key and hides deleted keys.
+    """
+
+    ORDER = ("timestamp_datetime", "timestamp", "__is_delete")
+
+    def __init__(self, spark: SparkSession, lake: Lakehouse):
+        self.spark = spark
+        self.lake = lake
+
+    def run(self, landing_dir: str) -> None:
+        """Apply every landed file not applied yet."""
+        events = landing_stream(self.spark, landing_dir, FEED_FILE_SCHEMA, "json", "*.json",
+                                max_files_per_trigger=1)
+        clean = clean_changes(events).withColumn("__is_delete", FEED.is_delete())
+        run_keyed_upserts(clean, ["customer_id"], self.ORDER, PAYLOAD, self.lake.path("silver/customers_state"),
+                          self.lake.path("_checkpoints/customers_state"))
+
+    def current(self) -> DataFrame:
+        rows = read_keyed_upserts(self.spark, self.lake.path("silver/customers_state"), ["customer_id"], self.ORDER)
+        return rows.filter(~F.col("__is_delete")).select(*CURRENT_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the change-feed table
 # ---------------------------------------------------------------------------

@@ -78,11 +78,9 @@ def run_running_counts(stream: DataFrame, keys: Sequence[str], count_name: str,
     last batch.  A replayed batch rewrites its own folder with the same rows.
     """
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    written: list[int] = []
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id:08d}")
-        written.append(batch_id)
 
     q = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
