@@ -118,8 +118,8 @@ def sql_expression(expression: str, name: str | None = None, level: str = ERROR,
 
 
 def regex_match(column: str, regex: str, name: str | None = None, level: str = ERROR) -> Check:
-    """``column`` must match ``regex``."""
-    return Check(name or f"{column}_regex", full_match(column, regex), level)
+    """``column`` must contain a match of ``regex`` (anchor it to match the whole value)."""
+    return Check(name or f"{column}_regex", F.col(column).rlike(regex), level)
 
 
 def is_not_null(column: str, name: str | None = None, level: str = ERROR) -> Check:
