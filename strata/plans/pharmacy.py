@@ -81,15 +81,20 @@ def silver_products(products: DataFrame) -> DataFrame:
 
 def monthly_sales_summary(headers: DataFrame, lines: DataFrame, customers: DataFrame,
                           products: DataFrame) -> DataFrame:
-    """Net sales per year, month, customer and product category from silver tables."""
-    joined = (lines.select("doc_id", "product_id", "quantity", "unit_price", "discount_percent")
-              .join(headers.select("doc_id", "customer_id", "doc_date"), "doc_id")
-              .join(customers.select("customer_id", "customer_name"), "customer_id")
-              .join(products.select("product_id", "category"), "product_id"))
-    return (joined.groupBy(F.year("doc_date").alias("anio"), F.month("doc_date").alias("mes"),
-                           "customer_id", "category")
-            .agg(F.first("customer_name").alias("customer_name"),
-                 F.sum(net_amount("quantity", "unit_price", "discount_percent")).alias("venta_total"))
+    """Net sales per year, month, customer and product category from silver tables.
+
+    Lines are joined to their documents and (small) products and summed per
+    group first; customers are joined to the sums, not to the lines, so the
+    customer join is small and a customer with a large share of the lines
+    never concentrates line-level rows in one task.
+    """
+    per_group = (lines.select("doc_id", "product_id", "quantity", "unit_price", "discount_percent")
+                 .join(headers.select("doc_id", "customer_id", "doc_date"), "doc_id")
+                 .join(products.select("product_id", "category"), "product_id")
+                 .groupBy(F.year("doc_date").alias("anio"), F.month("doc_date").alias("mes"), "customer_id",
+                          "category")
+                 .agg(F.sum(net_amount("quantity", "unit_price", "discount_percent")).alias("venta_total")))
+    return (per_group.join(customers.select("customer_id", "customer_name"), "customer_id")
             .select("anio", "mes", "customer_id", "customer_name", "category", "venta_total"))
 
 

@@ -41,16 +41,22 @@ class TableSpace:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
         return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
-    def create(self, table: str, df: DataFrame, if_exists: str = "error") -> DataFrame:
-        """``CREATE TABLE t AS q``; ``if_exists`` is 'error', 'ignore' or 'replace'."""
+    def create(self, table: str, df: DataFrame, if_exists: str = "error", external: bool = True) -> DataFrame:
+        """``CREATE TABLE t AS q``; ``if_exists`` is 'error', 'ignore' or 'replace'.
+
+        External tables (the default) keep their files when dropped; managed
+        ones live in the schema's own location and are removed with it.
+        """
         if self.spark.catalog.tableExists(self.name(table)):
             if if_exists == "ignore":
                 return self.table(table)
             if if_exists == "replace":
                 return self.replace(table, df)
             raise ValueError(f"table {self.name(table)} already exists")
-        (df.write.format("parquet").option("path", self._new_location(table))
-         .saveAsTable(self.name(table)))
+        writer = df.write.format("parquet")
+        if external:
+            writer = writer.option("path", self._new_location(table))
+        writer.saveAsTable(self.name(table))
         return self.table(table)
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
@@ -92,6 +98,23 @@ class TableSpace:
         self.spark.catalog.refreshTable(self.name(table))
         return self.table(table)
 
+    def insert(self, table: str, df: DataFrame, overwrite: bool = False) -> DataFrame:
+        """``INSERT [OVERWRITE] t q``: columns matched by position, the table's schema kept.
+
+        Appending twice appends twice; overwrite replaces the rows (the rows
+        must not be read from the same table).
+        """
+        df.write.insertInto(self.name(table), overwrite=overwrite)
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.table(table)
+
+    def add_columns(self, table: str, columns: Mapping[str, str]) -> DataFrame:
+        """``ALTER TABLE t ADD COLUMNS``; older rows read NULL in the new columns."""
+        cols = ", ".join(f"`{c}` {t}" for c, t in columns.items())
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({cols})")
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.table(table)
+
     def comment_columns(self, table: str, comments: Mapping[str, str]) -> None:
         """Store a description on each named column."""
         for col, text in comments.items():
@@ -115,3 +138,13 @@ def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
     """Attach a description to columns as metadata; it is kept in Parquet files."""
     return df.select(*[F.col(f"`{c}`").alias(c, metadata={"comment": comments[c]}) if c in comments
                        else F.col(f"`{c}`") for c in df.columns])
+
+
+def publish_temp_view(df: DataFrame, name: str, shared: bool = False) -> str:
+    """A session view, or with ``shared`` a view every session of the
+    application sees (under ``global_temp``); returns the name to query."""
+    if shared:
+        df.createOrReplaceGlobalTempView(name)
+        return f"global_temp.{name}"
+    df.createOrReplaceTempView(name)
+    return name

@@ -58,17 +58,27 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType, fm
     return reader.load(landing_dir).withColumn("source_file", F.col("_metadata.file_name"))
 
 
-def run_to_table(stream: DataFrame, table_path: str, checkpoint: str, query_name: str | None = None) -> int:
-    """Append everything available on ``stream`` to a Parquet table, then stop.
-
-    Returns the number of rows the run added.
+def run_to_table(stream: DataFrame, table_path: str, checkpoint: str, query_name: str | None = None,
+                 every: str | None = None, run_seconds: float | None = None) -> int:
+    """Append a stream's rows to a Parquet table.
+
+    By default everything available is processed and the query stops.  With
+    ``every`` (such as '10 seconds') it runs on that interval for
+    ``run_seconds`` and is then stopped; the checkpoint lets the next run
+    resume where it stopped.  Returns the number of rows the run added.
     """
     writer = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append").trigger(availableNow=True))
+              .outputMode("append"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
     q = writer.start(table_path)
-    q.awaitTermination()
+    if every:
+        q.awaitTermination(run_seconds or 0)
+        q.processAllAvailable()
+        q.stop()
+    else:
+        q.awaitTermination()
     return sum(p.get("numInputRows", 0) for p in q.recentProgress)
 
 

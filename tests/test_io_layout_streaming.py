@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from strata.operators.layout import compacted, file_stats, range_overlap, zordered
 from strata.operators.reshape import approx_profile, numeric_profile, pivot_sum, text_column_profile, unpivot
-from strata.sinks.tables import SchemaMismatchError, TableSpace
+from strata.functions.sql_functions import register_delay_functions, register_python_delay_level
+from strata.sinks.tables import SchemaMismatchError, TableSpace, publish_temp_view
 from strata.sources.files import read_auto, read_binary, read_csv, read_json_array, with_file_lineage
-from strata.sources.jdbc import JdbcSource
+from strata.sources.jdbc import JdbcSource, register_jdbc_catalog
 from strata.streaming.hops import read_keyed_upserts, run_keyed_upserts, run_running_counts
-from strata.streaming.ingest import BronzeIngest, ResetRefused
+from strata.streaming.ingest import BronzeIngest, ResetRefused, run_to_table
 from strata.workspace import Lakehouse, new_run_dir
 
 
@@ -158,3 +159,42 @@ def test_keyed_upserts_and_running_counts(spark, folder):
     assert got == {"k1": "a", "k2": "newer"}
     counts = spark.read.parquet(run_running_counts(stream, ["k"], "n", lake.path("counts"), lake.path("_c2")))
     assert {r["k"]: r["n"] for r in counts.collect()} == {"k1": 2, "k2": 2}
+
+
+def test_insert_by_position_managed_tables_and_temp_views(spark):
+    space = TableSpace(spark, new_run_dir(spark, "insert-test"))
+    space.create("m", spark.createDataFrame([(1, "a")], "id int, v string"), external=False)
+    space.insert("m", spark.createDataFrame([(2, "b")], "other int, names string"))
+    space.insert("m", spark.createDataFrame([(2, "b")], "other int, names string"))
+    assert space.table("m").count() == 3
+    assert space.insert("m", spark.createDataFrame([(9, "z")], "x int, y string"), overwrite=True).count() == 1
+    widened = space.add_columns("m", {"note": "string"})
+    assert widened.columns == ["id", "v", "note"] and widened.first()["note"] is None
+    name = publish_temp_view(widened, "shared_m", shared=True)
+    assert spark.newSession().table(name).count() == 1
+
+
+def test_jdbc_catalog_reads_remote_tables(spark):
+    url = "jdbc:derby:memory:strata_catalog_db;create=true"
+    JdbcSource(spark, url).write(spark.range(5).withColumnRenamed("id", "k"), "nums", mode="overwrite")
+    register_jdbc_catalog(spark, "remote_db", url)
+    assert spark.table("remote_db.APP.NUMS").count() == 5
+
+
+def test_interval_trigger_stops_and_resumes(spark, folder):
+    lake = Lakehouse.create(spark, "trigger-test")
+    spark.range(10).write.parquet(f"{folder}/src/1")
+    stream = spark.readStream.schema("id bigint").parquet(f"{folder}/src/*")
+    assert run_to_table(stream, lake.path("t"), lake.path("_c"), every="1 second", run_seconds=1) == 10
+    spark.range(10, 15).write.parquet(f"{folder}/src/2")
+    assert run_to_table(stream, lake.path("t"), lake.path("_c")) == 5
+    assert spark.read.parquet(lake.path("t")).count() == 15
+
+
+def test_python_delay_function_matches_sql_function(spark):
+    register_python_delay_level(spark)
+    register_delay_functions(spark, {})
+    df = spark.createDataFrame([(d,) for d in (-3, 0, 1, 30, 31, 120, 121, None)], "d int")
+    df.createOrReplaceTempView("delays")
+    got = spark.sql("SELECT d, py_delay_level(d) AS p, delay_level(d) AS s FROM delays").collect()
+    assert all(r["p"] == r["s"] for r in got)
