@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from strata.functions.scalar import CHANGE_FEED_EMAIL_PATTERN, epoch_to_whole_second, full_match
 from strata.operators.cdc import ChangeFeed, latest_events, merge_changes, scd1, scd2
 from strata.operators.history import ChangeTable
-from strata.operators.quality import DROP, FAIL, WARN, Expectation, apply_expectations
+from strata.operators.quality import DROP, FAIL, WARN, Expectation, apply_expectations, expectation_counts
 from strata.sinks.tables import TableSpace
 from strata.streaming.hops import counts_to_rows, read_keyed_upserts, run_checked_stream, run_keyed_upserts
 from strata.streaming.ingest import append_table_stream, landing_stream
@@ -158,6 +158,16 @@ def run_customer_feed_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.load("silver/customers_clean").select(*cols, "processing_time", "source_file", "timestamp_datetime")
 
 
+def run_customer_rule_metrics(spark: SparkSession, source_dir: str, run_id: str = "customers-run") -> DataFrame:
+    """Passed and failed counts of the five change-event rules over the whole
+    feed, from one aggregation, appended to a metrics table for the run."""
+    lake = Lakehouse.create(spark, "customer_rule_metrics")
+    counts = expectation_counts(read_table(spark, source_dir, "customer_feed"), change_rules())
+    rows = counts.select(F.lit(run_id).alias("run_id"), F.lit("customers_clean").alias("dataset"), "rule",
+                         "passed_records", "failed_records")
+    return lake.save(rows, "metrics/expectations", mode="append").filter(F.col("run_id") == run_id)
+
+
 def run_customer_cdc_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.create(spark, "customer_cdc_scd1")
     return lake.save(current_customers(_clean(spark, source_dir)), "silver/customers")
@@ -261,6 +271,21 @@ cur AS (SELECT customer_id, name, email, address, city, state, zip_code, timesta
 
 CUSTOMER_CDC_SCD1_SQL = f"WITH {_CURRENT} SELECT * FROM cur"
 
+_RULES = {
+    "valid_id": "customer_id IS NOT NULL",
+    "valid_operation": "operation IS NOT NULL",
+    "valid_name": "name IS NOT NULL OR operation = 'DELETE'",
+    "valid_address": "(address IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND zip_code IS NOT NULL) "
+                     "OR operation = 'DELETE'",
+    "valid_email": "regexp_full_match(email, '([a-zA-Z0-9_\\-\\.]+)@([a-zA-Z0-9_\\-\\.]+)\\.([a-zA-Z]{2,5})') "
+                   "OR operation = 'DELETE'",
+}
+CUSTOMER_RULE_METRICS_SQL = "\nUNION ALL ".join(
+    f"SELECT 'customers-run' AS run_id, 'customers_clean' AS dataset, '{name}' AS rule, "
+    f"count(*) FILTER (WHERE coalesce({cond}, false)) AS passed_records, "
+    f"count(*) FILTER (WHERE NOT coalesce({cond}, false)) AS failed_records FROM customer_feed"
+    for name, cond in _RULES.items())
+
 CUSTOMER_FEED_CLEAN_SQL = f"""
 WITH {_CLEAN}
 SELECT customer_id, name, email, address, city, state, zip_code, operation, timestamp, source_file,

@@ -184,6 +184,22 @@ def monthly_sales_unpivot(wide: DataFrame) -> DataFrame:
     return unpivot(wide, ["store_id", "category"], list(QUARTER_MONTHS), "month", "amount")
 
 
+def store_monthly_sales(headers: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """Net sales and document count per store, year and month, with the store's name.
+
+    Sums are taken per store before the (small) store table is joined;
+    documents without a store form their own group with no name.
+    """
+    per_store = (lines.select("doc_id", "quantity", "unit_price", "discount_percent")
+                 .join(headers.select("doc_id", "store_id", "doc_date"), "doc_id")
+                 .groupBy("store_id", F.year("doc_date").alias("anio"), F.month("doc_date").alias("mes"))
+                 .agg(F.sum(net_amount("quantity", "unit_price", "discount_percent")).alias("venta_total"),
+                      F.count_distinct("doc_id").alias("documents")))
+    names = one_per_key(stores.select("store_id", "store_name"), ["store_id"])
+    return (per_store.join(names, "store_id", "left")
+            .select("store_id", "store_name", "anio", "mes", "venta_total", "documents"))
+
+
 def invoices_with_customer(header: DataFrame, customers: DataFrame) -> DataFrame:
     """Every current document with its customer's name and number, unknown customers kept."""
     h = current_headers(header).select("doc_id", "customer_id", "doc_total")
@@ -288,6 +304,14 @@ def run_monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame
     return lake.save(gold, "gold/monthly_sales_summary")
 
 
+def run_store_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold report of net sales per store and month from the silver tables."""
+    lake = Lakehouse.create(spark, "store_monthly_sales")
+    s = build_layers(spark, source_dir, lake, names=("invoice_header", "invoice_details"))
+    report = store_monthly_sales(s["invoice_header"], s["invoice_details"], read_table(spark, source_dir, "stores"))
+    return lake.save(report, "gold/store_monthly_sales")
+
+
 def run_silver_invoice_header(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the current positive-total documents into the silver header table by doc_id."""
     space = TableSpace(spark, new_run_dir(spark, "silver_invoice_header"))
@@ -501,6 +525,17 @@ UNION ALL SELECT store_id, category, 'ventas_febrero', ventas_febrero FROM w
 UNION ALL SELECT store_id, category, 'ventas_marzo', ventas_marzo FROM w
 """
 
+STORE_MONTHLY_SALES_SQL = f"""
+WITH {_CURRENT},
+st AS (SELECT * FROM stores QUALIFY row_number() OVER (PARTITION BY store_id) = 1),
+g AS (SELECT h.store_id, CAST(year(h.doc_date) AS INT) AS anio, CAST(month(h.doc_date) AS INT) AS mes,
+             SUM(d.quantity * d.unit_price * (1 - d.discount_percent / 100)) AS venta_total,
+             count(DISTINCT h.doc_id) AS documents
+      FROM d JOIN h ON d.doc_id = h.doc_id WHERE h.doc_total > 0 GROUP BY 1, 2, 3)
+SELECT g.store_id, st.store_name, g.anio, g.mes, g.venta_total, g.documents
+FROM g LEFT JOIN st ON g.store_id = st.store_id
+"""
+
 INVOICES_WITH_CUSTOMER_SQL = f"""
 WITH {_CURRENT}
 SELECT h.doc_id, h.customer_id, h.doc_total, c.customer_name, c.customer_number

@@ -60,7 +60,7 @@ def norm(v):
     if hasattr(v, "asDict"):
         return norm(v.asDict())
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else float(f"{v:.7g}")
+        return "nan" if math.isnan(v) else float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -82,3 +82,28 @@ def rows_of(df) -> list:
 
 def sql_rows(con, sql: str) -> list:
     return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.5g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list, want: list) -> bool:
+    """Equal as multisets, floats compared with a relative tolerance."""
+    if len(got) != len(want):
+        return False
+    g = sorted(got, key=lambda r: repr(_coarse(r)))
+    w = sorted(want, key=lambda r: repr(_coarse(r)))
+    return all(_close(x, y) for x, y in zip(g, w))
