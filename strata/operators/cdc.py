@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.changes import Clause, merge_conditional
 
@@ -65,21 +66,42 @@ def scd1(events: DataFrame, feed: ChangeFeed, rank: Sequence[str] = ()) -> DataF
 
 
 def scd2(events: DataFrame, feed: ChangeFeed, time_column: str, start: str = "__START_AT",
-         end: str = "__END_AT", current: str = "__CURRENT") -> DataFrame:
+         end: str = "__END_AT", current: str = "__CURRENT", bucket_seconds: int | None = 86400) -> DataFrame:
     """One row per version: each non-delete event with its validity interval.
 
     Identical repeated events count once.  A version starts at its event's
     ``time_column`` and ends at the next event of the key, of any operation
     (half-open); the last version is current.  Deletes give no row but close
     the version before them.
+
+    The next event is found in two levels so that a key with very many
+    events is not handled by one task: within each (key, time bucket) by a
+    window, and for the last event of a bucket from a small per-bucket
+    summary (the first time of the key's next non-empty bucket).  Buckets
+    follow ``time_column``, which must lead the sequence.
     """
-    identity = list(feed.keys) + list(feed.payload) + [feed.operation] + list(feed.sequence)
+    keys = list(feed.keys)
+    identity = keys + list(feed.payload) + [feed.operation] + list(feed.sequence)
     uniq = events.dropDuplicates(list(dict.fromkeys(identity)))
     order = [F.col(c) for c in feed.sequence] + [feed.is_delete()] + [F.col(c) for c in feed.payload]
-    w = Window.partitionBy(*feed.keys).orderBy(*order)
-    out = (uniq.withColumn("__next", F.lead(time_column).over(w))
-           .filter(~feed.is_delete())
-           .select(*feed.keys, *feed.payload, F.col(time_column).alias(start), F.col("__next").alias(end)))
+    if bucket_seconds is None or feed.sequence[0] != time_column:
+        x = uniq.withColumn("__next", F.lead(time_column).over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        if isinstance(uniq.schema[time_column].dataType, (T.TimestampType, T.TimestampNTZType)):
+            seconds = F.unix_micros(F.col(time_column).cast("timestamp")) / F.lit(1_000_000)
+        else:
+            seconds = F.col(time_column).cast("double")
+        bucket = F.floor(seconds / F.lit(bucket_seconds))
+        x = uniq.withColumn("__b", bucket)
+        x = x.withColumn("__in", F.lead(time_column).over(Window.partitionBy(*keys, "__b").orderBy(*order)))
+        firsts = x.groupBy(*keys, "__b").agg(F.min(time_column).alias("__first"))
+        # One row per key and bucket.
+        nxt = firsts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col("__b").alias("__kb"),
+                            F.lead("__first").over(Window.partitionBy(*keys).orderBy("__b")).alias("__nb"))
+        cond = [x[k].eqNullSafe(nxt[f"__k_{k}"]) for k in keys] + [x["__b"].eqNullSafe(nxt["__kb"])]
+        x = x.join(nxt, cond, "left").withColumn("__next", F.coalesce("__in", "__nb"))
+    out = (x.filter(~feed.is_delete())
+           .select(*keys, *feed.payload, F.col(time_column).alias(start), F.col("__next").alias(end)))
     return out.withColumn(current, F.col(end).isNull())
 
 

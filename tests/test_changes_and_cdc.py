@@ -115,3 +115,12 @@ def test_merge_changes_ignores_older_events_and_forgets_deletes(spark):
                                     ("4", "UPSERT", 2, "d")], "id string, operation string, seq int, name string")
     got = {r["id"]: r["name"] for r in merge_changes(target, source, FEED).collect()}
     assert got == {"1": "a", "4": "d"}
+
+
+def test_merge_keeps_the_target_column_order(spark):
+    target = spark.createDataFrame([("d1", "l1", 1)], "doc string, line string, q int")
+    source = spark.createDataFrame([("l2", "d2", 2)], "line string, doc string, q int")
+    for rows in (None, 0):
+        merged = merge_upsert(target, source, ["line"], broadcast_max_rows=10 if rows is None else rows)
+        assert merged.columns == ["doc", "line", "q"]
+        assert sorted(tuple(r) for r in merged.collect()) == [("d1", "l1", 1), ("d2", "l2", 2)]
