@@ -20,7 +20,8 @@ from strata.operators.cdc import ChangeFeed, latest_events, merge_changes, scd1,
 from strata.operators.history import ChangeTable
 from strata.operators.quality import DROP, FAIL, WARN, Expectation, apply_expectations, expectation_counts
 from strata.sinks.tables import TableSpace
-from strata.streaming.hops import counts_to_rows, read_keyed_upserts, run_checked_stream, run_keyed_upserts
+from strata.streaming.hops import (compact_keyed_upserts, counts_to_rows, read_keyed_upserts, run_checked_stream,
+                                   run_keyed_upserts)
 from strata.streaming.ingest import append_table_stream, landing_stream
 from strata.streaming.sources import stream_parquet_table
 from strata.workspace import Lakehouse, new_run_dir, read_table
@@ -122,6 +123,10 @@ class CustomerCdcStream:
         run_keyed_upserts(clean, ["customer_id"], self.ORDER, PAYLOAD, self.lake.path("silver/customers_state"),
                           self.lake.path("_checkpoints/customers_state"))
 
+    def compact(self) -> None:
+        """Fold the applied files into one snapshot of the state (tombstones kept)."""
+        compact_keyed_upserts(self.spark, self.lake.path("silver/customers_state"), ["customer_id"], self.ORDER)
+
     def current(self) -> DataFrame:
         rows = read_keyed_upserts(self.spark, self.lake.path("silver/customers_state"), ["customer_id"], self.ORDER)
         return rows.filter(~F.col("__is_delete")).select(*CURRENT_COLUMNS)

@@ -16,7 +16,7 @@ from strata.functions.sql_functions import register_delay_functions, register_py
 from strata.sinks.tables import SchemaMismatchError, TableSpace, publish_temp_view
 from strata.sources.files import read_auto, read_binary, read_csv, read_json_array, with_file_lineage
 from strata.sources.jdbc import JdbcSource, register_jdbc_catalog
-from strata.streaming.hops import read_keyed_upserts, run_keyed_upserts, run_running_counts
+from strata.streaming.hops import compact_keyed_upserts, read_keyed_upserts, run_keyed_upserts, run_running_counts
 from strata.streaming.ingest import BronzeIngest, ResetRefused, run_to_table
 from strata.workspace import Lakehouse, new_run_dir
 
@@ -198,3 +198,16 @@ def test_python_delay_function_matches_sql_function(spark):
     df.createOrReplaceTempView("delays")
     got = spark.sql("SELECT d, py_delay_level(d) AS p, delay_level(d) AS s FROM delays").collect()
     assert all(r["p"] == r["s"] for r in got)
+
+
+def test_compacted_state_reads_the_same(spark, folder):
+    lake = Lakehouse.create(spark, "compact-test")
+    src = f"{folder}/src"
+    stream = spark.readStream.schema("k string, s int, v string").parquet(f"{src}/*")
+    for i, rows in enumerate([[("a", 1, "x"), ("b", 2, "y")], [("a", 3, "z")], [("b", 1, "old"), ("c", 1, "w")]]):
+        spark.createDataFrame(rows, "k string, s int, v string").write.parquet(f"{src}/{i}")
+        run_keyed_upserts(stream, ["k"], ["s"], ["v"], lake.path("state"), lake.path("_c"))
+        if i == 1:
+            compact_keyed_upserts(spark, lake.path("state"), ["k"], ["s"])
+    got = {r["k"]: r["v"] for r in read_keyed_upserts(spark, lake.path("state"), ["k"], ["s"]).collect()}
+    assert got == {"a": "z", "b": "y", "c": "w"}
