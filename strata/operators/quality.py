@@ -117,9 +117,11 @@ def sql_expression(expression: str, name: str | None = None, level: str = ERROR,
     return Check(name or expression, ~p if negate else p, level)
 
 
-def regex_match(column: str, regex: str, name: str | None = None, level: str = ERROR) -> Check:
-    """``column`` must contain a match of ``regex`` (anchor it to match the whole value)."""
-    return Check(name or f"{column}_regex", F.col(column).rlike(regex), level)
+def regex_match(column: str, regex: str, name: str | None = None, level: str = ERROR,
+                whole: bool = False) -> Check:
+    """``column`` must contain a match of ``regex``, or with ``whole`` match it entirely."""
+    pred = full_match(column, regex) if whole else F.col(column).rlike(regex)
+    return Check(name or f"{column}_regex", pred, level)
 
 
 def is_not_null(column: str, name: str | None = None, level: str = ERROR) -> Check:
@@ -195,6 +197,14 @@ def split_checked(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Promotion gate
 # ---------------------------------------------------------------------------
 
+class PromotionRefused(ExpectationFailed):
+    """Raised when a promotion gate's checks fail; carries the report."""
+
+    def __init__(self, report: DataFrame):
+        super().__init__("promotion refused: " + str(report.first().asDict()))
+        self.report = report
+
+
 def gate_counts(df: DataFrame, key: Sequence[str], email: str, phone: str, email_pattern: str) -> DataFrame:
     """One aggregation: rows, repeated keys, invalid e-mails, missing phones, verdict.
 

@@ -23,7 +23,8 @@ from strata.functions.scalar import (EMAIL_PATTERN, email_url, full_match, gross
                                      iso_date, net_amount, site_type)
 from strata.operators.changes import delete_where, merge_upsert, update_where
 from strata.operators.dedup import latest_per_key, one_per_key
-from strata.operators.quality import Check, ExpectationFailed, apply_checks, gate_counts, split_checked
+from strata.operators.quality import (Check, PromotionRefused, apply_checks, checks_from_metadata, gate_counts,
+                                      split_checked)
 from strata.operators.reshape import pivot_sum, unpivot
 from strata.sinks.tables import TableSpace, with_comments
 from strata.workspace import Lakehouse, new_run_dir, read_table
@@ -220,15 +221,23 @@ def invoice_global_stats(header: DataFrame) -> DataFrame:
 # Customer quality
 # ---------------------------------------------------------------------------
 
-def customer_checks(as_of: str = "2025-01-01") -> list[Check]:
+def customer_check_specs(as_of: str = "2025-01-01") -> list[dict]:
     """Declared quality checks of pharmacy customers, in order."""
     return [
-        Check("pk positive", F.col("customer_id") > 1, "error"),
-        Check("email_format", full_match("email", EMAIL_PATTERN), "error"),
-        Check("birthday_not_in_future", iso_date("date_birthday") <= F.lit(as_of).cast("date"), "warn"),
+        {"name": "pk positive", "criticality": "error",
+         "check": {"function": "sql_expression", "arguments": {"expression": "customer_id > 1"}}},
+        {"name": "email_format", "criticality": "error",
+         "check": {"function": "regex_match", "arguments": {"column": "email", "regex": EMAIL_PATTERN, "whole": True}}},
+        {"name": "birthday_not_in_future", "criticality": "warn",
+         "check": {"function": "is_not_in_future", "arguments": {"column": "date_birthday", "as_of": as_of}}},
     ]
 
 
+def customer_checks(as_of: str = "2025-01-01") -> list[Check]:
+    """The declared checks, validated and built."""
+    return checks_from_metadata(customer_check_specs(as_of))
+
+
 def customer_quarantine_split(customers: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     """Every customer row tagged with failed checks and ``_valid``."""
     return apply_checks(customers, customer_checks(as_of))
@@ -432,25 +441,36 @@ def run_restricted_store_view(spark: SparkSession, source_dir: str, store_id: in
         f"WHERE store_id = {int(store_id)}")
 
 
-def run_customer_promotion_gate(spark: SparkSession, source_dir: str, key=("customer_id",),
-                                bronze_table: str = "bronze_customers", silver_table: str = "silver_customers",
-                                gold_table: str = "gold_customers", fail: bool = False) -> DataFrame:
-    """Bronze → gated silver → gold copy of the pharmacy customers.
+def promote_customers(space: TableSpace, bronze: DataFrame, key=("customer_id",),
+                      silver_table: str = "silver_customers", gold_table: str = "gold_customers") -> DataFrame:
+    """Replace silver with the bronze rows and gold with a copy of silver, only
+    when the key is unique, e-mails are valid and phones are present.
 
-    All checks run in one aggregation before any silver write.  When a
-    check fails the report is returned (or, with ``fail``, an error raised)
-    and silver and gold stay as they were.
+    All checks run in one aggregation before any silver write; when one
+    fails, ``PromotionRefused`` (carrying the report) is raised and silver
+    and gold stay as they were.  Returns the report.
     """
+    report = gate_counts(bronze, list(key), "email", "telephone", EMAIL_PATTERN)
+    row = report.first()
+    report = space.spark.createDataFrame([row], report.schema)
+    if not row["promoted"]:
+        raise PromotionRefused(report)
+    silver = space.replace(silver_table, bronze)
+    space.replace(gold_table, silver)
+    return report
+
+
+def run_customer_promotion_gate(spark: SparkSession, source_dir: str, key=("customer_id",),
+                                bronze_table: str = "bronze_customers", silver_table: str = "silver_customers",
+                                gold_table: str = "gold_customers") -> DataFrame:
+    """Raw customers → bronze → gated silver → gold copy; returns the gate's report
+    (also when the promotion is refused)."""
     space = TableSpace(spark, new_run_dir(spark, "customer_promotion_gate"))
     bronze = space.replace(bronze_table, read_table(spark, source_dir, "pharmacy_customers"))
-    report = gate_counts(bronze, list(key), "email", "telephone", EMAIL_PATTERN)
-    row = report.collect()[0]
-    if row["promoted"]:
-        silver = space.replace(silver_table, bronze)
-        space.replace(gold_table, silver)
-    elif fail:
-        raise ExpectationFailed(f"promotion refused: {row.asDict()}")
-    return spark.createDataFrame([row], report.schema)
+    try:
+        return promote_customers(space, bronze, key, silver_table, gold_table)
+    except PromotionRefused as refused:
+        return refused.report
 
 
 # ---------------------------------------------------------------------------

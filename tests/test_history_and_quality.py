@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from strata.operators.cdc import ChangeFeed
 from strata.operators.history import ChangeTable, VersionError
-from strata.operators.quality import (DROP, FAIL, WARN, Check, Expectation, ExpectationFailed, apply_checks,
-                                      apply_expectations, checks_from_metadata, enforce_before_write,
+from strata.operators.quality import (DROP, FAIL, WARN, Check, Expectation, ExpectationFailed, PromotionRefused,
+                                      apply_checks, apply_expectations, checks_from_metadata, enforce_before_write,
                                       expectation_counts, gate_counts, split_checked, validate_checks)
+from strata.plans.pharmacy import promote_customers
+from strata.sinks.tables import TableSpace
+from strata.workspace import new_run_dir
 
 FEED = ChangeFeed(keys=("id",), sequence=("seq",), payload=("name", "salary"), operation="_op")
 SCHEMA = "id int, seq int, name string, salary double, _op string, _version int, _epoch int"
@@ -121,3 +124,19 @@ def test_gate_counts(spark):
     row = gate_counts(df, ["id"], "email", "phone", r"^[a-z]+@[a-z]+\.[a-z]{2,}$").first()
     assert (row["total_rows"], row["duplicate_keys"], row["invalid_emails"], row["null_phones"], row["promoted"]) == \
         (3, 1, 1, 1, False)
+
+
+def test_promotion_refused_leaves_silver_and_gold(spark):
+    space = TableSpace(spark, new_run_dir(spark, "gate-test"))
+    # Made-up contact rows; the second repeats a key.
+    bronze = spark.createDataFrame([(1, "a@b.co", "1"), (1, "a@b.co", "1")],
+                                   "customer_id int, email string, telephone string")
+    space.create("silver_customers", bronze.limit(1))
+    with pytest.raises(PromotionRefused) as refused:
+        promote_customers(space, bronze)
+    assert refused.value.report.first()["duplicate_keys"] == 1
+    assert space.table("silver_customers").count() == 1
+    assert not spark.catalog.tableExists(space.name("gold_customers"))
+    ok = spark.createDataFrame([(1, "a@b.co", "1"), (2, None, "2")], "customer_id int, email string, telephone string")
+    assert promote_customers(space, ok).first()["promoted"]
+    assert space.table("gold_customers").count() == 2
