@@ -16,6 +16,8 @@ them in joins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -287,22 +289,30 @@ def _sources(spark: SparkSession, source_dir: str, names=PHARMACY_TABLES) -> dic
     return {n: read_table(spark, source_dir, n) for n in names}
 
 
+SILVER_RULES = {
+    "invoice_header": silver_invoice_header,
+    "invoice_details": silver_invoice_details,
+    "pharmacy_customers": silver_pharmacy_customers,
+    "products": silver_products,
+}
+
+
 def build_layers(spark: SparkSession, source_dir: str, lake: Lakehouse,
                  names=("pharmacy_customers", "products", "invoice_header", "invoice_details")) -> dict[str, DataFrame]:
-    """Land the extracts as bronze tables, then build and store the silver tables."""
-    bronze = {n: lake.save(df, f"bronze/{n}") for n, df in _sources(spark, source_dir, names).items()}
-    silver = {}
-    if "invoice_header" in bronze:
-        silver["invoice_header"] = lake.save(silver_invoice_header(bronze["invoice_header"]), "silver/invoice_header")
-    if "invoice_details" in bronze:
-        silver["invoice_details"] = lake.save(silver_invoice_details(bronze["invoice_details"]),
-                                              "silver/invoice_details")
-    if "pharmacy_customers" in bronze:
-        silver["pharmacy_customers"] = lake.save(silver_pharmacy_customers(bronze["pharmacy_customers"]),
-                                                 "silver/pharmacy_customers")
-    if "products" in bronze:
-        silver["products"] = lake.save(silver_products(bronze["products"]), "silver/products")
-    return silver
+    """Land the extracts as bronze tables, then build and store the silver tables.
+
+    The tables are independent, so their bronze-to-silver chains are
+    submitted as concurrent Spark jobs; the scheduler interleaves their tasks
+    instead of leaving cores idle while a small table's job finishes.
+    """
+    sources = _sources(spark, source_dir, names)
+
+    def chain(name: str) -> DataFrame:
+        bronze = lake.save(sources[name], f"bronze/{name}")
+        return lake.save(SILVER_RULES[name](bronze), f"silver/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return dict(zip(names, pool.map(chain, names)))
 
 
 def run_monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:

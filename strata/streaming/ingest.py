@@ -64,8 +64,9 @@ def run_to_table(stream: DataFrame, table_path: str, checkpoint: str, query_name
 
     By default everything available is processed and the query stops.  With
     ``every`` (such as '10 seconds') it runs on that interval for
-    ``run_seconds`` and is then stopped; the checkpoint lets the next run
-    resume where it stopped.  Returns the number of rows the run added.
+    ``run_seconds`` and is then stopped wherever it is; a micro-batch cut
+    short is not committed, and the checkpoint lets the next run resume and
+    redo it.  Returns the number of rows the run committed.
     """
     writer = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
@@ -75,7 +76,6 @@ def run_to_table(stream: DataFrame, table_path: str, checkpoint: str, query_name
     q = writer.start(table_path)
     if every:
         q.awaitTermination(run_seconds or 0)
-        q.processAllAvailable()
         q.stop()
     else:
         q.awaitTermination()
@@ -110,13 +110,16 @@ class BronzeIngest:
         return remembered_schema(self.spark, self.landing_dir, f"{self.checkpoint}/_schema", self.fmt,
                                  self.file_glob)
 
-    def run(self) -> int:
-        """Load every file that arrived since the last run; returns rows added."""
+    def run(self, every: str | None = None, run_seconds: float | None = None) -> int:
+        """Load every file that arrived since the last run and stop; or, with
+        ``every``, keep loading on that interval for ``run_seconds``.  Returns
+        the rows committed."""
         stream = landing_stream(self.spark, self.landing_dir, self.schema(), self.fmt, self.file_glob,
                                 self.max_files_per_trigger)
         cols = [c for c in stream.columns if c != "source_file"]
         stream = stream.select(*cols, F.current_timestamp().alias("processing_time"), "source_file")
-        return run_to_table(stream, self.table_path, f"{self.checkpoint}/stream")
+        return run_to_table(stream, self.table_path, f"{self.checkpoint}/stream", every=every,
+                            run_seconds=run_seconds)
 
     def reset(self) -> "BronzeIngest":
         """Start over: an ingest that reloads every landed file into a new table.

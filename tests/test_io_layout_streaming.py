@@ -185,10 +185,10 @@ def test_interval_trigger_stops_and_resumes(spark, folder):
     lake = Lakehouse.create(spark, "trigger-test")
     spark.range(10).write.parquet(f"{folder}/src/1")
     stream = spark.readStream.schema("id bigint").parquet(f"{folder}/src/*")
-    assert run_to_table(stream, lake.path("t"), lake.path("_c"), every="1 second", run_seconds=1) == 10
+    first = run_to_table(stream, lake.path("t"), lake.path("_c"), every="1 second", run_seconds=2)
     spark.range(10, 15).write.parquet(f"{folder}/src/2")
-    assert run_to_table(stream, lake.path("t"), lake.path("_c")) == 5
-    assert spark.read.parquet(lake.path("t")).count() == 15
+    assert first + run_to_table(stream, lake.path("t"), lake.path("_c")) == 15
+    assert sorted(r[0] for r in spark.read.parquet(lake.path("t")).collect()) == list(range(15))
 
 
 def test_python_delay_function_matches_sql_function(spark):
