@@ -48,7 +48,15 @@ def members(text: str | Column) -> Column:
 
 def typed_fields(text: str | Column, schema: T.StructType) -> list[Column]:
     """One column per declared field; NULL when missing, JSON null or of the wrong type."""
-    m = members(text)
+    return fields_of_members(members(text), schema)
+
+
+def fields_of_members(m: Column, schema: T.StructType) -> list[Column]:
+    """Declared fields read from a ``map<string, variant>`` of members.
+
+    Parse the text into members once in an earlier projection and pass that
+    column here, so every field reads the same parsed value.
+    """
     out = []
     for f in schema.fields:
         member = m[f.name]
@@ -66,7 +74,11 @@ def rescued_data(text: str | Column, schema: T.StructType) -> Column:
     text (NULL when empty).
     """
     t = F.col(text) if isinstance(text, str) else text
-    m = members(t)
+    return rescued_from_members(t, members(t), schema)
+
+
+def rescued_from_members(t: Column, m: Column, schema: T.StructType) -> Column:
+    """``rescued_data`` from the text and its already-parsed members."""
     names = [f.name for f in schema.fields]
 
     def misfit(k: Column, x: Column) -> Column:

@@ -9,9 +9,10 @@ not fit into NULL fields (and, on request, a rescued-data column).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.json import rescued_data, schema_from_sample, typed_fields
+from strata.functions.json import fields_of_members, members, rescued_from_members, schema_from_sample
 from strata.streaming.ingest import run_to_table
 from strata.workspace import read_table
 
@@ -28,18 +29,29 @@ READING_SCHEMA = T.StructType([
 SAMPLE_READING = ('{"user_id": 1, "calories_burnt": 1.5, "num_steps": 1, "miles_walked": 1.5, '
                   '"time_stamp": "2024-01-01T00:00:00.000", "device_id": "x"}')
 
+
+def _parsed(messages: DataFrame, *keep: str) -> DataFrame:
+    """Messages with their payload parsed once into members (``__m``)."""
+    return messages.select(*keep, "value", members("value").alias("__m"))
+
+
 def parse_readings(messages: DataFrame, schema: T.StructType = READING_SCHEMA) -> DataFrame:
     """One row per message: ``msg_offset`` and the declared fields of its payload."""
-    return messages.select("msg_offset", *typed_fields("value", schema))
+    return _parsed(messages, "msg_offset").select("msg_offset", *fields_of_members(F.col("__m"), schema))
+
 
 def parse_readings_rescued(messages: DataFrame, schema: T.StructType = READING_SCHEMA) -> DataFrame:
     """Parsed fields plus ``_rescued_data`` holding whatever did not fit."""
-    return messages.select("msg_offset", *typed_fields("value", schema),
-                           rescued_data("value", schema).alias("_rescued_data"))
+    return _parsed(messages, "msg_offset").select(
+        "msg_offset", *fields_of_members(F.col("__m"), schema),
+        rescued_from_members(F.col("value"), F.col("__m"), schema).alias("_rescued_data"))
+
 
 def reading_stream(messages: DataFrame, schema: T.StructType = READING_SCHEMA) -> DataFrame:
     """Typed readings of a (streaming) message DataFrame, with arrival time."""
-    return messages.select("msg_offset", "msg_timestamp", *typed_fields("value", schema))
+    return _parsed(messages, "msg_offset", "msg_timestamp").select(
+        "msg_offset", "msg_timestamp", *fields_of_members(F.col("__m"), schema))
+
 
 def consume_messages(spark: SparkSession, message_dir: str, table_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> int:
@@ -57,15 +69,19 @@ def consume_messages(spark: SparkSession, message_dir: str, table_path: str, che
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return run_to_table(reading_stream(reader.parquet(message_dir)), table_path, checkpoint)
 
+
 def run_device_readings_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_readings(read_table(spark, source_dir, "device_readings"))
 
+
 def run_device_readings_sample_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_readings(read_table(spark, source_dir, "device_readings"), schema_from_sample(spark, SAMPLE_READING))
 
+
 def run_device_readings_rescued(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_readings_rescued(read_table(spark, source_dir, "device_readings"))
 
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------

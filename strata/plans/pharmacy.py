@@ -369,10 +369,9 @@ def _sales_table(spark: SparkSession, source_dir: str, job: str) -> tuple[TableS
 
 
 def run_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The wide sales table, written with a description on every column."""
-    space, _ = _sales_table(spark, source_dir, "sales_fact")
-    space.comment_columns("sales", SALES_FACT_COMMENTS)
-    return space.table("sales")
+    """The wide sales table; its columns carry their descriptions into the catalog."""
+    _, sales = _sales_table(spark, source_dir, "sales_fact")
+    return sales
 
 
 def run_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
