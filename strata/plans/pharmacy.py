@@ -38,14 +38,24 @@ PHARMACY_TABLES = ("pharmacy_customers", "stores", "products", "invoice_header",
 # Silver
 # ---------------------------------------------------------------------------
 
-def current_headers(header: DataFrame) -> DataFrame:
-    """Latest version of each invoice document (greatest ``_writetime``)."""
-    return latest_per_key(header, ["doc_id"], ["_writetime"])
+def _narrow(df: DataFrame, columns, *needed: str) -> DataFrame:
+    """Keep only the columns a job uses, before any aggregation packs them."""
+    if columns is None:
+        return df
+    return df.select(*dict.fromkeys([*needed, *columns]))
 
 
-def current_lines(details: DataFrame) -> DataFrame:
+def current_headers(header: DataFrame, columns=None) -> DataFrame:
+    """Latest version of each invoice document (greatest ``_writetime``).
+
+    Naming the ``columns`` a job needs lets the scan read only those.
+    """
+    return latest_per_key(_narrow(header, columns, "doc_id", "_writetime"), ["doc_id"], ["_writetime"])
+
+
+def current_lines(details: DataFrame, columns=None) -> DataFrame:
     """Latest version of each invoice line (greatest ``_writetime``)."""
-    return latest_per_key(details, ["detail_id"], ["_writetime"])
+    return latest_per_key(_narrow(details, columns, "detail_id", "_writetime"), ["detail_id"], ["_writetime"])
 
 
 def silver_invoice_header(header: DataFrame) -> DataFrame:
@@ -58,8 +68,8 @@ def silver_invoice_details(details: DataFrame) -> DataFrame:
     return current_lines(details)
 
 
-def unique_customers(customers: DataFrame) -> DataFrame:
-    return one_per_key(customers, ["customer_id"])
+def unique_customers(customers: DataFrame, columns=None) -> DataFrame:
+    return one_per_key(_narrow(customers, columns, "customer_id"), ["customer_id"])
 
 
 def silver_pharmacy_customers(customers: DataFrame) -> DataFrame:
@@ -69,8 +79,8 @@ def silver_pharmacy_customers(customers: DataFrame) -> DataFrame:
             .withColumn("date_birthday", iso_date("date_birthday")))
 
 
-def unique_products(products: DataFrame) -> DataFrame:
-    return one_per_key(products, ["product_id"])
+def unique_products(products: DataFrame, columns=None) -> DataFrame:
+    return one_per_key(_narrow(products, columns, "product_id"), ["product_id"])
 
 
 def silver_products(products: DataFrame) -> DataFrame:
@@ -132,12 +142,11 @@ def sales_fact(header: DataFrame, details: DataFrame, customers: DataFrame, prod
 
     No validity rule: all states, credit notes and totals stay.
     """
-    h = current_headers(header).select("doc_id", "doc_code", "doc_type", "store_id", "customer_id", "doc_date")
-    d = current_lines(details).select("doc_id", "detail_id", "product_id", "quantity", "unit_price",
-                                      "discount_percent")
-    c = unique_customers(customers).select("customer_id", "customer_name", "date_birthday", "email", "genero",
-                                           "telephone")
-    p = unique_products(products).select("product_id", "product_name", "category")
+    h = current_headers(header, ["doc_code", "doc_type", "store_id", "customer_id", "doc_date"]).drop("_writetime")
+    d = current_lines(details, ["doc_id", "product_id", "quantity", "unit_price", "discount_percent"]).drop(
+        "_writetime")
+    c = unique_customers(customers, ["customer_name", "date_birthday", "email", "genero", "telephone"])
+    p = unique_products(products, ["product_name", "category"])
     j = d.join(h, "doc_id").join(c, "customer_id").join(p, "product_id")
     out = j.select("doc_id", "doc_code", "doc_type", "store_id", "customer_id", "doc_date", "detail_id",
                    "product_id", "quantity", "unit_price", "discount_percent",
@@ -205,15 +214,15 @@ def store_monthly_sales(headers: DataFrame, lines: DataFrame, stores: DataFrame)
 
 def invoices_with_customer(header: DataFrame, customers: DataFrame) -> DataFrame:
     """Every current document with its customer's name and number, unknown customers kept."""
-    h = current_headers(header).select("doc_id", "customer_id", "doc_total")
-    c = unique_customers(customers).select("customer_id", "customer_name", "customer_number")
+    h = current_headers(header, ["customer_id", "doc_total"]).drop("_writetime")
+    c = unique_customers(customers, ["customer_name", "customer_number"])
     return h.join(c, "customer_id", "left").select("doc_id", "customer_id", "doc_total", "customer_name",
                                                    "customer_number")
 
 
 def invoice_global_stats(header: DataFrame) -> DataFrame:
     """Document count and the extremes of issue date and total, in one aggregation."""
-    return current_headers(header).agg(
+    return current_headers(header, ["doc_date", "doc_total"]).agg(
         F.count(F.lit(1)).alias("documents"), F.min("doc_date").alias("first_doc_date"),
         F.max("doc_date").alias("last_doc_date"), F.min("doc_total").alias("min_total"),
         F.max("doc_total").alias("max_total"))
@@ -255,18 +264,18 @@ def category_sales(customers: DataFrame, header: DataFrame, details: DataFrame,
     """
     valid = one_per_key(customer_quarantine_split(customers, as_of).filter(F.col("_valid"))
                         .select("customer_id", "customer_name"), ["customer_id"])
-    lines = (current_lines(details).select("doc_id", "detail_id", "product_id", "quantity", "unit_price",
-                                           "discount_percent")
-             .join(current_headers(header).select("doc_id", "customer_id"), "doc_id")
+    lines = (current_lines(details, ["doc_id", "product_id", "quantity", "unit_price", "discount_percent"])
+             .drop("_writetime")
+             .join(current_headers(header, ["customer_id"]).drop("_writetime"), "doc_id")
              .join(valid, "customer_id")
-             .join(unique_products(products).select("product_id", "product_name", "category"), "product_id")
+             .join(unique_products(products, ["product_name", "category"]), "product_id")
              .withColumn("line_total", net_amount("quantity", "unit_price", "discount_percent")))
     return lines, lines.groupBy("category").agg(F.sum("line_total").alias("total"))
 
 
 def email_site_labels(customers: DataFrame) -> DataFrame:
     """Web address and site-type label from each customer's e-mail domain."""
-    c = unique_customers(customers).filter(F.col("email").isNotNull())
+    c = unique_customers(customers, ["email"]).filter(F.col("email").isNotNull())
     return c.select("customer_id", "email", email_url("email").alias("url"), site_type("email").alias("site_type"))
 
 
