@@ -50,9 +50,14 @@ def avg_delay_by(enriched: DataFrame, column: str) -> DataFrame:
 
 
 def avg_distance_long_delays(typed: DataFrame, threshold: int = SEVERE_DELAY) -> DataFrame:
-    long = typed.filter(F.col("delay") > threshold)
-    return long.agg(F.lit(threshold).cast("int").alias("threshold"), F.count(F.lit(1)).alias("flights"),
-                    F.avg("distance").alias("avg_distance"))
+    """Mean distance of flights delayed beyond ``threshold`` minutes.
+
+    One parameterized SQL statement serves every threshold: the value is
+    bound as a parameter, not pasted into the text.
+    """
+    return typed.sparkSession.sql(
+        "SELECT CAST(:threshold AS INT) AS threshold, count(*) AS flights, avg(distance) AS avg_distance "
+        "FROM {flights} WHERE delay > :threshold", args={"threshold": int(threshold)}, flights=typed)
 
 
 def worst_origin_airports(typed: DataFrame, k: int = 10, threshold: int = SEVERE_DELAY) -> DataFrame:
