@@ -52,7 +52,8 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 F.min(x).alias(f"min{i}"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
+                 F.min(x).alias(f"min{i}"),
+                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
                  F.max(x).alias(f"max{i}")]
     wide = df.agg(*aggs)
     return _rows(wide, [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),

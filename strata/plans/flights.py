@@ -201,14 +201,16 @@ FLIGHT_COLUMN_PROFILE_SQL = """
 SELECT 'flight_date' AS column_name, count(*) FILTER (WHERE flight_date IS NULL) AS null_count,
        count(*) FILTER (WHERE regexp_full_match(flight_date, '\\s*')) AS blank_count, NULL::BIGINT AS bad_number_count
 FROM flights
-UNION ALL SELECT 'delay', count(*) FILTER (WHERE delay IS NULL), count(*) FILTER (WHERE regexp_full_match(delay, '\\s*')),
+UNION ALL SELECT 'delay', count(*) FILTER (WHERE delay IS NULL),
+       count(*) FILTER (WHERE regexp_full_match(delay, '\\s*')),
        count(*) FILTER (WHERE NOT regexp_full_match(delay, '\\s*') AND NOT regexp_full_match(delay, '-?[0-9]+'))
 FROM flights
 UNION ALL SELECT 'distance', count(*) FILTER (WHERE distance IS NULL),
        count(*) FILTER (WHERE regexp_full_match(distance, '\\s*')),
        count(*) FILTER (WHERE NOT regexp_full_match(distance, '\\s*') AND NOT regexp_full_match(distance, '-?[0-9]+'))
 FROM flights
-UNION ALL SELECT 'origin', count(*) FILTER (WHERE origin IS NULL), count(*) FILTER (WHERE regexp_full_match(origin, '\\s*')),
+UNION ALL SELECT 'origin', count(*) FILTER (WHERE origin IS NULL),
+       count(*) FILTER (WHERE regexp_full_match(origin, '\\s*')),
        NULL FROM flights
 UNION ALL SELECT 'destination', count(*) FILTER (WHERE destination IS NULL),
        count(*) FILTER (WHERE regexp_full_match(destination, '\\s*')), NULL FROM flights"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from strata.operators.cdc import ChangeFeed, latest_events, merge_changes, scd1, scd2
-from strata.operators.changes import Clause, MergeConflictError, delete_where, merge_conditional, merge_upsert, update_where
+from strata.operators.changes import (Clause, MergeConflictError, delete_where, merge_conditional, merge_upsert,
+                                      update_where)
 from strata.operators.dedup import latest_per_key
 
 PERSONS = [(1, "Ana", 18), (2, "Bob", 25), (3, "Alice", 30), (4, "Dan", None), (5, "Eve", 41), (6, "Fay", 52)]
@@ -33,7 +34,8 @@ def test_delete_keeps_rows_whose_predicate_is_null(spark):
 
 def test_merge_upsert_updates_inserts_and_casts(spark):
     target = spark.createDataFrame([(1, "Ecuador", "Quito", 17.0), (2, "Peru", "Lima", 33.0),
-                                    (3, "Chile", "Santiago", 19.0)], "id int, pais string, capital string, poblacion double")
+                                    (3, "Chile", "Santiago", 19.0)],
+                                   "id int, pais string, capital string, poblacion double")
     source = spark.createDataFrame([(2, "Peru", None, 34), (4, "Bolivia", "Sucre", 12)],
                                    "id int, pais string, capital string, poblacion int")
     merged = merge_upsert(target, source, ["id"])
@@ -66,7 +68,8 @@ def test_merge_conditional_first_true_clause_wins(spark):
 
 
 def test_latest_per_key_collapses_copies_and_picks_greatest(spark):
-    rows = [("d1", 1, "old"), ("d1", 3, "new"), ("d1", 3, "new"), ("d2", 2, None)] + [("hot", i, "x") for i in range(50)]
+    rows = [("d1", 1, "old"), ("d1", 3, "new"), ("d1", 3, "new"), ("d2", 2, None)]
+    rows += [("hot", i, "x") for i in range(50)]
     df = spark.createDataFrame(rows, "k string, w int, v string")
     got = {r["k"]: (r["w"], r["v"]) for r in latest_per_key(df, ["k"], ["w"]).collect()}
     assert got == {"d1": (3, "new"), "d2": (2, None), "hot": (49, "x")}

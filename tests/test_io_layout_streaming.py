@@ -40,7 +40,8 @@ def test_csv_schema_by_position_keeps_spaces_and_nulls(spark, folder):
 
 
 def test_json_array_and_auto_format(spark, folder):
-    p = write(f"{folder}/t.json", '[\n{"id": 1, "tags": ["a", null]},\n{"id": 2, "tags": []},\n{"id": 3, "tags": null}\n]')
+    p = write(f"{folder}/t.json",
+              '[\n{"id": 1, "tags": ["a", null]},\n{"id": 2, "tags": []},\n{"id": 3, "tags": null}\n]')
     df = read_json_array(spark, p, "id bigint, tags array<string>")
     assert [tuple(r) for r in df.orderBy("id").collect()] == [(1, ["a", None]), (2, []), (3, None)]
     lines = write(f"{folder}/l.json", '{"id": 1}\n{"id": 2}\n')
