@@ -10,6 +10,7 @@ time-travel, audit, restore and expiry questions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from strata.operators.quality import DROP, FAIL, WARN, Expectation, apply_expect
 from strata.sinks.tables import TableSpace
 from strata.streaming.hops import (compact_keyed_upserts, counts_to_rows, read_keyed_upserts, run_checked_stream,
                                    run_keyed_upserts)
-from strata.streaming.ingest import append_table_stream, landing_stream
+from strata.streaming.ingest import BronzeIngest, append_table_stream, landing_stream
 from strata.streaming.sources import stream_parquet_table
 from strata.workspace import Lakehouse, new_run_dir, read_table
 
@@ -116,12 +117,15 @@ class CustomerCdcStream:
         self.lake = lake
 
     def run(self, landing_dir: str) -> None:
-        """Apply every landed file not applied yet."""
+        """Apply every landed file not applied yet, one file per micro-batch."""
         events = landing_stream(self.spark, landing_dir, FEED_FILE_SCHEMA, "json", "*.json",
                                 max_files_per_trigger=1)
-        clean = clean_changes(events).withColumn("__is_delete", FEED.is_delete())
-        run_keyed_upserts(clean, ["customer_id"], self.ORDER, PAYLOAD, self.lake.path("silver/customers_state"),
-                          self.lake.path("_checkpoints/customers_state"))
+        self.apply(clean_changes(events))
+
+    def apply(self, clean: DataFrame) -> None:
+        """Apply a stream of checked events (with ``timestamp_datetime``)."""
+        run_keyed_upserts(clean.withColumn("__is_delete", FEED.is_delete()), ["customer_id"], self.ORDER, PAYLOAD,
+                          self.lake.path("silver/customers_state"), self.lake.path("_checkpoints/customers_state"))
 
     def compact(self) -> None:
         """Fold the applied files into one snapshot of the state (tombstones kept)."""
@@ -132,6 +136,36 @@ class CustomerCdcStream:
         return rows.filter(~F.col("__is_delete")).select(*CURRENT_COLUMNS)
 
 
+class CustomerPipeline:
+    """The whole customer flow over a landing folder, one run at a time.
+
+    Each run: new landed files → bronze (exactly once) → the five checks as a
+    stream into the silver event table (rule counts appended to a metrics
+    table; a NULL key aborts before anything is committed) → the silver
+    events applied to the current-customer state → the current table and the
+    gold summary replaced.  Every hop keeps its own checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lakehouse, landing_dir: str):
+        self.spark = spark
+        self.lake = lake
+        self.bronze = BronzeIngest(spark, landing_dir, lake.path("bronze/customers"), lake.path("_checkpoints/bronze"),
+                                   schema=FEED_FILE_SCHEMA, file_glob="*.json")
+        self.state = CustomerCdcStream(spark, lake)
+        self.space = TableSpace(spark, lake.path("tables"))
+
+    def run(self, run_id: str | None = None) -> DataFrame:
+        self.bronze.run()
+        batches = run_checked_stream(stream_parquet_table(self.spark, self.bronze.table_path), change_rules(),
+                                     self.lake.path("silver/customers_clean"), self.lake.path("_checkpoints/silver"),
+                                     transform=with_sequence_time)
+        self.lake.save(counts_to_rows(self.spark, batches, run_id or uuid.uuid4().hex[:12], "customers_clean"),
+                       "metrics/expectations", mode="append")
+        self.state.apply(stream_parquet_table(self.spark, self.lake.path("silver/customers_clean")))
+        current = self.space.replace("customers", self.state.current())
+        return self.space.replace("customer_summary", customer_summary(current))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the change-feed table
 # ---------------------------------------------------------------------------

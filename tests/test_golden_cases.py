@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from strata.operators.cdc import ChangeFeed, scd1, scd2
-from strata.plans import school
+from strata.plans import customers, school
 from strata.streaming.ingest import BronzeIngest
 from strata.workspace import Lakehouse
 
@@ -76,3 +76,30 @@ def test_spend_profile_bands(spark):
     assert got["S1"]["nombre"] == "Ana Lopez" and got["S2"]["pais"] == "PERÚ" and got["S3"]["pais"] is None
     assert got["S1"]["antiguedad_dias"] == 366 and got["S1"]["categoria_cliente"] == "Frecuente"
     assert got["S2"]["categoria_cliente"] == "Nuevo"
+
+
+def test_customer_pipeline_runs_file_by_file(spark):
+    landing = tempfile.mkdtemp(prefix="strata-customers-")
+    lake = Lakehouse.create(spark, "golden-customers")
+    pipeline = customers.CustomerPipeline(spark, lake, landing)
+
+    def land(name, events):
+        # Made-up change events; DELETE lines carry only key, operation and time.
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            for e in events:
+                f.write(json.dumps({k: v for k, v in e.items() if v is not None}) + "\n")
+
+    def event(k, op, ts, city="Quito"):
+        payload = None if op == "DELETE" else f"n{k}"
+        return {"customer_id": f"C{k}", "name": payload, "email": payload and f"n{k}@mail.com",
+                "address": payload and "Av 1", "city": payload and city, "state": payload and "P",
+                "zip_code": payload and "170", "operation": op, "timestamp": float(ts)}
+
+    land("c-00.json", [event(k, "INSERT", 100 + k) for k in range(1, 21)])
+    assert pipeline.run().count() == 20
+    land("c-01.json", [event(k, "UPDATE", 200 + k, "Loja") for k in (1, 5, 10, 15, 20)]
+         + [event(k, "DELETE", 300 + k) for k in (3, 7)] + [event(3, "UPDATE", 150, "late")])
+    summary = pipeline.run()
+    assert summary.count() == 18
+    assert summary.filter(F.col("city") == "Loja").count() == 5
+    assert pipeline.run().count() == 18
