@@ -306,6 +306,11 @@ SILVER_RULES = {
 }
 
 
+# Silver tables stored bucketed by the document key, so joins of lines to
+# their documents read both sides already partitioned alike.
+SILVER_BUCKETS = {"invoice_header": ["doc_id"], "invoice_details": ["doc_id"]}
+
+
 def build_layers(spark: SparkSession, source_dir: str, lake: Lakehouse,
                  names=("pharmacy_customers", "products", "invoice_header", "invoice_details")) -> dict[str, DataFrame]:
     """Land the extracts as bronze tables, then build and store the silver tables.
@@ -313,12 +318,14 @@ def build_layers(spark: SparkSession, source_dir: str, lake: Lakehouse,
     The tables are independent, so their bronze-to-silver chains are
     submitted as concurrent Spark jobs; the scheduler interleaves their tasks
     instead of leaving cores idle while a small table's job finishes.
+    Document headers and lines are stored bucketed by ``doc_id``.
     """
     sources = _sources(spark, source_dir, names)
+    space = TableSpace(spark, lake.path("tables"))
 
     def chain(name: str) -> DataFrame:
         bronze = lake.save(sources[name], f"bronze/{name}")
-        return lake.save(SILVER_RULES[name](bronze), f"silver/{name}")
+        return space.create(f"silver_{name}", SILVER_RULES[name](bronze), bucket_by=SILVER_BUCKETS.get(name))
 
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         return dict(zip(names, pool.map(chain, names)))

@@ -10,7 +10,7 @@ table, and the table can be rewritten from its own rows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +41,16 @@ class TableSpace:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
         return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
-    def create(self, table: str, df: DataFrame, if_exists: str = "error", external: bool = True) -> DataFrame:
+    def create(self, table: str, df: DataFrame, if_exists: str = "error", external: bool = True,
+               bucket_by: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
         """``CREATE TABLE t AS q``; ``if_exists`` is 'error', 'ignore' or 'replace'.
 
         External tables (the default) keep their files when dropped; managed
         ones live in the schema's own location and are removed with it.
+        With ``bucket_by`` the rows are hash-partitioned into ``buckets``
+        files per key range (default: the session's shuffle partitions) and
+        sorted by the key, so later joins and aggregations on that key read
+        the table already partitioned and skip their shuffle.
         """
         if self.spark.catalog.tableExists(self.name(table)):
             if if_exists == "ignore":
@@ -53,7 +58,12 @@ class TableSpace:
             if if_exists == "replace":
                 return self.replace(table, df)
             raise ValueError(f"table {self.name(table)} already exists")
+        if bucket_by:
+            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartition(n, *bucket_by)
         writer = df.write.format("parquet")
+        if bucket_by:
+            writer = writer.bucketBy(n, *bucket_by).sortBy(*bucket_by)
         if external:
             writer = writer.option("path", self._new_location(table))
         writer.saveAsTable(self.name(table))
