@@ -108,6 +108,13 @@ class OrderPipeline:
     def refresh_gold(self) -> DataFrame:
         return self.space.replace("order_summary", daily_order_summary(self.silver()))
 
+    def run(self, landing_dir: str, run_id: str | None = None) -> DataFrame:
+        """One scheduled run of the whole flow: landed files → bronze → checked
+        silver (rule counts stored) → the daily gold report, replaced."""
+        self.landing_ingest(landing_dir).run()
+        self.refresh_silver(run_id)
+        return self.refresh_gold()
+
     def running_counts(self) -> DataFrame:
         folder = run_running_counts(stream_parquet_table(self.spark, self.bronze_path), ["customer_id"],
                                     "total_orders", self.lake.path("gold/orders_per_customer"),

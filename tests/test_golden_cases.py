@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from strata.operators.cdc import ChangeFeed, scd1, scd2
-from strata.plans import customers, school
+from strata.plans import customers, orders, school
 from strata.streaming.ingest import BronzeIngest
 from strata.workspace import Lakehouse
 
@@ -103,3 +103,21 @@ def test_customer_pipeline_runs_file_by_file(spark):
     assert summary.count() == 18
     assert summary.filter(F.col("city") == "Loja").count() == 5
     assert pipeline.run().count() == 18
+
+
+def test_order_pipeline_end_to_end(spark):
+    landing = tempfile.mkdtemp(prefix="strata-order-files-")
+    pipeline = orders.OrderPipeline(spark, Lakehouse.create(spark, "golden-order-flow"))
+    # Made-up order lines, including an unreadable time and a missing customer.
+    lines = [{"order_id": "O1", "order_timestamp": "2024-03-01T10:00:00Z", "customer_id": "C1"},
+             {"order_id": "O2", "order_timestamp": "2024-03-01 23:59:59", "customer_id": "C2"},
+             {"order_id": "O3", "order_timestamp": "01/03/2024", "customer_id": None},
+             {"order_id": "O4", "order_timestamp": "2024-03-02T01:00:00+05:00", "customer_id": "C1"}]
+    with open(os.path.join(landing, "orders-1.json"), "w", encoding="utf-8") as f:
+        f.write("\n".join(json.dumps(x) for x in lines) + "\n")
+    gold = {r["order_date"].isoformat() if r["order_date"] else None: (r["total_daily_orders"], r["unique_customers"])
+            for r in pipeline.run(landing, "r1").collect()}
+    assert gold == {"2024-03-01": (3, 2), None: (1, 0)}
+    metrics = {r["rule"]: (r["passed_records"], r["failed_records"])
+               for r in pipeline.lake.load("metrics/expectations").collect()}
+    assert metrics == {"valid_order_id": (4, 0), "valid_customer_id": (3, 1), "valid_timestamp": (3, 1)}
