@@ -66,7 +66,7 @@ def scd1(events: DataFrame, feed: ChangeFeed, rank: Sequence[str] = ()) -> DataF
 
 
 def scd2(events: DataFrame, feed: ChangeFeed, time_column: str, start: str = "__START_AT",
-         end: str = "__END_AT", current: str = "__CURRENT", bucket_seconds: int | None = 86400) -> DataFrame:
+         end: str = "__END_AT", current: str = "__CURRENT", bucket_seconds: int | None = 3600) -> DataFrame:
     """One row per version: each non-delete event with its validity interval.
 
     Identical repeated events count once.  A version starts at its event's

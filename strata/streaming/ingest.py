@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.functions.json import fields_of_members, members, rescued_from_members
+
 
 class ResetRefused(RuntimeError):
     """Raised when a full reset of a protected bronze table is requested."""
@@ -46,8 +48,27 @@ def remembered_schema(spark: SparkSession, landing_dir: str, schema_location: st
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType, fmt: str = "json",
                    file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                   options: dict | None = None) -> DataFrame:
-    """New files of a landing folder as a stream, with ``source_file`` (the file's name)."""
+                   options: dict | None = None, rescue: bool = False) -> DataFrame:
+    """New files of a landing folder as a stream, with ``source_file`` (the file's name).
+
+    With ``rescue`` (JSON lines only) each line is parsed strictly against the
+    schema and whatever does not fit — unknown members, values of the wrong
+    type, lines that are not complete objects — is kept as JSON text in
+    ``_rescued_data`` instead of being lost.
+    """
+    if rescue:
+        if fmt != "json":
+            raise ValueError("rescued data is kept for JSON-lines landing files")
+        reader = spark.readStream.format("text")
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        lines = reader.load(landing_dir).filter(F.trim("value") != F.lit(""))
+        parsed = lines.select("value", members("value").alias("__m"), F.col("_metadata.file_name").alias("__f"))
+        return parsed.select(*fields_of_members(F.col("__m"), schema),
+                             rescued_from_members(F.col("value"), F.col("__m"), schema).alias("_rescued_data"),
+                             F.col("__f").alias("source_file"))
     reader = spark.readStream.format(fmt).schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -66,7 +87,7 @@ def run_to_table(stream: DataFrame, table_path: str, checkpoint: str, query_name
     ``every`` (such as '10 seconds') it runs on that interval for
     ``run_seconds`` and is then stopped wherever it is; a micro-batch cut
     short is not committed, and the checkpoint lets the next run resume and
-    redo it.  Returns the number of rows the run committed.
+    redo it.  Returns the number of input rows the run read and committed.
     """
     writer = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
@@ -87,13 +108,14 @@ class BronzeIngest:
 
     Rows get ``processing_time`` (the job's clock at load) and, for file
     sources, ``source_file``.  The schema is declared, or inferred once and
-    remembered under the checkpoint.  A full reset is refused unless the
+    remembered under the checkpoint.  With ``rescue`` what does not fit the
+    schema is kept in ``_rescued_data``.  A full reset is refused unless the
     table was created with ``reset_allowed``.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                  fmt: str = "json", schema: StructType | None = None, file_glob: str | None = None,
-                 reset_allowed: bool = False, max_files_per_trigger: int | None = None):
+                 reset_allowed: bool = False, max_files_per_trigger: int | None = None, rescue: bool = False):
         self.spark = spark
         self.landing_dir = landing_dir
         self.table_path = table_path
@@ -103,6 +125,7 @@ class BronzeIngest:
         self.file_glob = file_glob
         self.reset_allowed = reset_allowed
         self.max_files_per_trigger = max_files_per_trigger
+        self.rescue = rescue
 
     def schema(self) -> StructType:
         if self.declared is not None:
@@ -115,7 +138,7 @@ class BronzeIngest:
         ``every``, keep loading on that interval for ``run_seconds``.  Returns
         the rows committed."""
         stream = landing_stream(self.spark, self.landing_dir, self.schema(), self.fmt, self.file_glob,
-                                self.max_files_per_trigger)
+                                self.max_files_per_trigger, rescue=self.rescue)
         cols = [c for c in stream.columns if c != "source_file"]
         stream = stream.select(*cols, F.current_timestamp().alias("processing_time"), "source_file")
         return run_to_table(stream, self.table_path, f"{self.checkpoint}/stream", every=every,
@@ -132,7 +155,7 @@ class BronzeIngest:
             raise ResetRefused(f"full reset of {self.table_path} is not allowed")
         tag = uuid.uuid4().hex[:8]
         return BronzeIngest(self.spark, self.landing_dir, f"{self.table_path}-{tag}", f"{self.checkpoint}-{tag}",
-                            self.fmt, self.declared, self.file_glob, True, self.max_files_per_trigger)
+                            self.fmt, self.declared, self.file_glob, True, self.max_files_per_trigger, self.rescue)
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.table_path)

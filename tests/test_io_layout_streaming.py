@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import rows_of
 from strata.operators.layout import compacted, file_stats, range_overlap, zordered
@@ -212,3 +214,21 @@ def test_compacted_state_reads_the_same(spark, folder):
             compact_keyed_upserts(spark, lake.path("state"), ["k"], ["s"])
     got = {r["k"]: r["v"] for r in read_keyed_upserts(spark, lake.path("state"), ["k"], ["s"]).collect()}
     assert got == {"a": "z", "b": "y", "c": "w"}
+
+
+def test_ingest_keeps_what_does_not_fit(spark, folder):
+    landing = f"{folder}/rescue"
+    os.makedirs(landing)
+    # Made-up order lines: a number written as text, an extra member, a truncated line.
+    write(f"{landing}/a.json", '{"id": 1, "v": "x", "n": {"a": true}}\n{"id": "2", "v": "y", "extra": 5}\n'
+                               '{"id": 3, "v": \n\n')
+    lake = Lakehouse.create(spark, "rescue-test")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType()),
+                           T.StructField("n", T.StructType([T.StructField("a", T.BooleanType())]))])
+    ingest = BronzeIngest(spark, landing, lake.path("bronze"), lake.path("_c"), schema=schema, rescue=True)
+    ingest.run()
+    assert ingest.table().count() == 3
+    rows = {r["v"]: r for r in ingest.table().collect()}
+    assert rows["x"]["id"] == 1 and rows["x"]["n"]["a"] is True and rows["x"]["_rescued_data"] is None
+    assert rows["y"]["id"] is None and json.loads(rows["y"]["_rescued_data"]) == {"id": "2", "extra": 5}
+    assert rows[None]["_rescued_data"] == '{"id": 3, "v": '
