@@ -68,8 +68,13 @@ def apply_expectations(df: DataFrame, rules: Sequence[Expectation]) -> DataFrame
     drops = [r for r in rules if r.action == DROP]
     out = df
     for r in fails:
-        out = out.filter(F.when(r.passed(), F.lit(True))
-                         .otherwise(F.raise_error(F.lit(f"expectation '{r.name}' failed")).cast("boolean")))
+        check = F.when(r.passed(), F.lit(True)).otherwise(
+            F.raise_error(F.lit(f"expectation '{r.name}' failed")).cast("boolean"))
+        # The always-true partition test makes the check non-deterministic, so the
+        # optimizer keeps it apart: filters inferred later (such as a join's
+        # not-null key) are not merged into it or run before it, and cannot drop
+        # an offending row before it is checked.
+        out = out.filter(check & (F.spark_partition_id() >= F.lit(0)))
     for r in drops:
         out = out.filter(r.passed())
     return out

@@ -140,3 +140,11 @@ def test_promotion_refused_leaves_silver_and_gold(spark):
     ok = spark.createDataFrame([(1, "a@b.co", "1"), (2, None, "2")], "customer_id int, email string, telephone string")
     assert promote_customers(space, ok).first()["promoted"]
     assert space.table("gold_customers").count() == 2
+
+
+def test_fail_rule_sees_rows_a_later_join_would_drop(spark):
+    df = spark.createDataFrame(ROWS, "id int, email string, phone string")
+    checked = apply_expectations(df, [Expectation("id", F.col("id").isNotNull(), FAIL)])
+    other = spark.createDataFrame([(1,), (2,)], "id int")
+    with pytest.raises(Exception, match="expectation 'id' failed"):
+        other.join(checked, "id", "left_anti").collect()
