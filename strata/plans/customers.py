@@ -21,8 +21,9 @@ from strata.operators.cdc import ChangeFeed, latest_events, merge_changes, scd1,
 from strata.operators.history import ChangeTable
 from strata.operators.quality import DROP, FAIL, WARN, Expectation, apply_expectations, expectation_counts
 from strata.sinks.tables import TableSpace
-from strata.streaming.hops import (compact_keyed_upserts, counts_to_rows, read_keyed_upserts, run_checked_stream,
-                                   run_keyed_upserts)
+from strata.streaming.hops import (compact_keyed_upserts, counts_to_rows, read_keyed_upserts,
+                                   read_touched_key_rebuild, run_checked_stream, run_keyed_upserts,
+                                   run_touched_key_rebuild)
 from strata.streaming.ingest import BronzeIngest, append_table_stream, landing_stream
 from strata.streaming.sources import stream_parquet_table
 from strata.workspace import Lakehouse, new_run_dir, read_table
@@ -136,6 +137,32 @@ class CustomerCdcStream:
         return rows.filter(~F.col("__is_delete")).select(*CURRENT_COLUMNS)
 
 
+class CustomerHistoryStream:
+    """Customer history (SCD type 2) kept current file by file.
+
+    Every applied file's checked events are logged; the history of each key
+    the file touched is recomputed from all of that key's logged events, so
+    a late event re-splits the intervals it falls into and replays change
+    nothing.  Reading takes, per key, its most recent recomputation.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lakehouse, buckets: int = 64):
+        self.spark = spark
+        self.lake = lake
+        self.buckets = buckets
+
+    def run(self, landing_dir: str) -> None:
+        events = landing_stream(self.spark, landing_dir, FEED_FILE_SCHEMA, "json", "*.json",
+                                max_files_per_trigger=1)
+        run_touched_key_rebuild(clean_changes(events), ["customer_id"], customer_history,
+                                self.lake.path("silver/customer_events_log"),
+                                self.lake.path("silver/customer_history_parts"),
+                                self.lake.path("_checkpoints/customer_history"), self.buckets)
+
+    def history(self) -> DataFrame:
+        return read_touched_key_rebuild(self.spark, self.lake.path("silver/customer_history_parts"), ["customer_id"])
+
+
 class CustomerPipeline:
     """The whole customer flow over a landing folder, one run at a time.
 

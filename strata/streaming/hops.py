@@ -160,3 +160,45 @@ def compact_keyed_upserts(spark: SparkSession, table_root: str, keys: Sequence[s
         upto = batches[-1]
         (read_keyed_upserts(spark, table_root, keys, order, upto)
          .write.mode("overwrite").parquet(f"{table_root}_snapshots/upto={upto:08d}"))
+
+
+def run_touched_key_rebuild(stream: DataFrame, keys: Sequence[str], rebuild: Callable[[DataFrame], DataFrame],
+                            events_root: str, output_root: str, checkpoint: str, buckets: int = 64) -> None:
+    """Keep a per-key result (such as a key's version history) current as events stream in.
+
+    Each micro-batch appends its events to an event log partitioned by a
+    hash bucket of the key, then recomputes ``rebuild`` over all logged
+    events of the keys it touched — read from the touched buckets only — and
+    writes those keys' complete result to a folder named by the batch id.
+    Late events therefore re-split whatever they affect, and a replayed batch
+    rewrites its own folders with the same rows.
+    """
+    keys = list(keys)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
+        spark = df.sparkSession
+        logged_now = f"{events_root}/batch={batch_id:08d}"
+        df.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(logged_now)
+        touched = spark.read.parquet(logged_now).select(*keys, "bucket").distinct()
+        hit = [r[0] for r in touched.select("bucket").distinct().collect()]
+        if not hit:
+            return
+        logged = (spark.read.parquet(events_root).filter(F.col("batch") <= batch_id)
+                  .filter(F.col("bucket").isin(hit)).drop("batch", "bucket"))
+        mine = logged.join(touched.drop("bucket"), keys, "left_semi")
+        rebuild(mine).write.mode("overwrite").parquet(f"{output_root}/batch={batch_id:08d}")
+
+    q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def read_touched_key_rebuild(spark: SparkSession, output_root: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the rows written by the latest batch that touched it."""
+    rows = spark.read.parquet(output_root)
+    latest = rows.groupBy(*keys).agg(F.max("batch").alias("__latest"))
+    cond = [rows[k].eqNullSafe(latest[k]) for k in keys] + [rows["batch"] == latest["__latest"]]
+    return rows.join(latest, cond, "left_semi").drop("batch")
