@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.json import fields_of_members, members, rescued_from_members, schema_from_sample
+from strata.functions.scalar import utc_date
 from strata.streaming.ingest import run_to_table
 from strata.workspace import read_table
 
@@ -53,6 +54,23 @@ def reading_stream(messages: DataFrame, schema: T.StructType = READING_SCHEMA) -
         "msg_offset", "msg_timestamp", *fields_of_members(F.col("__m"), schema))
 
 
+def daily_activity(messages: DataFrame, schema: T.StructType = READING_SCHEMA) -> DataFrame:
+    """Per user and UTC day: readings, steps, calories and miles.
+
+    A payload delivered twice (same text, new offset) counts once: rows are
+    first made distinct per (user, day, payload), which Spark combines on
+    the map side, then summed per (user, day).  Payloads without a user or
+    a readable time are left out.
+    """
+    parsed = _parsed(messages).select("value", *fields_of_members(F.col("__m"), schema))
+    valid = parsed.filter(F.col("user_id").isNotNull() & F.col("time_stamp").isNotNull())
+    once = valid.select("user_id", utc_date("time_stamp").alias("activity_date"), "value", "num_steps",
+                        "calories_burnt", "miles_walked").dropDuplicates(["user_id", "activity_date", "value"])
+    return once.groupBy("user_id", "activity_date").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("num_steps").alias("total_steps"),
+        F.sum("calories_burnt").alias("total_calories"), F.sum("miles_walked").alias("total_miles"))
+
+
 def consume_messages(spark: SparkSession, message_dir: str, table_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> int:
     """Append the typed readings of every message segment not yet consumed.
@@ -78,6 +96,10 @@ def run_device_readings_sample_schema(spark: SparkSession, source_dir: str) -> D
     return parse_readings(read_table(spark, source_dir, "device_readings"), schema_from_sample(spark, SAMPLE_READING))
 
 
+def run_device_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily_activity(read_table(spark, source_dir, "device_readings"))
+
+
 def run_device_readings_rescued(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_readings_rescued(read_table(spark, source_dir, "device_readings"))
 
@@ -113,3 +135,15 @@ WITH {_OBJECTS}
 SELECT msg_offset, {_FIELDS.format(time_stamp="CASE WHEN json_type(j, '$.time_stamp') = 'VARCHAR' "
                                    "THEN json_extract_string(j, '$.time_stamp') END")}
 FROM p"""
+
+DEVICE_DAILY_ACTIVITY_SQL = f"""
+WITH {_OBJECTS},
+f AS (SELECT value, {_FIELDS.format(time_stamp="CASE WHEN json_type(j, '$.time_stamp') = 'VARCHAR' "
+                                    "THEN TRY_CAST(json_extract_string(j, '$.time_stamp') AS TIMESTAMP) END")}
+      FROM p),
+once AS (SELECT DISTINCT ON (user_id, CAST(time_stamp AS DATE), value) user_id, CAST(time_stamp AS DATE) AS d,
+                num_steps, calories_burnt, miles_walked
+         FROM f WHERE user_id IS NOT NULL AND time_stamp IS NOT NULL)
+SELECT user_id, d AS activity_date, count(*) AS readings, sum(num_steps) AS total_steps,
+       sum(calories_burnt) AS total_calories, sum(miles_walked) AS total_miles
+FROM once GROUP BY user_id, d"""

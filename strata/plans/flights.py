@@ -49,6 +49,13 @@ def avg_delay_by(enriched: DataFrame, column: str) -> DataFrame:
     return enriched.groupBy(column).agg(F.avg("delay").alias("avg_delay"), F.count(F.lit(1)).alias("flights"))
 
 
+def route_delays(enriched: DataFrame) -> DataFrame:
+    """Per (origin country, destination country): flights, delayed flights and mean delay."""
+    return enriched.groupBy("origin_country", "dest_country").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("delay") > 0).alias("delayed_flights"),
+        F.avg("delay").alias("avg_delay"))
+
+
 def avg_distance_long_delays(typed: DataFrame, threshold: int = SEVERE_DELAY) -> DataFrame:
     """Mean distance of flights delayed beyond ``threshold`` minutes.
 
@@ -121,6 +128,10 @@ def run_avg_delay_by_origin_country(spark: SparkSession, source_dir: str) -> Dat
     return avg_delay_by(_enriched(spark, source_dir), "origin_country")
 
 
+def run_flight_route_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return route_delays(_enriched(spark, source_dir))
+
+
 def run_avg_distance_long_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     return avg_distance_long_delays(_typed(spark, source_dir))
 
@@ -173,6 +184,10 @@ AVG_DELAY_BY_ORIGIN_STATE_SQL = f"""
 WITH {_ENRICHED} SELECT origin_state, avg(delay) AS avg_delay, count(*) AS flights FROM e GROUP BY origin_state"""
 AVG_DELAY_BY_ORIGIN_COUNTRY_SQL = f"""
 WITH {_ENRICHED} SELECT origin_country, avg(delay) AS avg_delay, count(*) AS flights FROM e GROUP BY origin_country"""
+FLIGHT_ROUTE_DELAYS_SQL = f"""
+WITH {_ENRICHED}
+SELECT origin_country, dest_country, count(*) AS flights, count(*) FILTER (WHERE delay > 0) AS delayed_flights,
+       avg(delay) AS avg_delay FROM e GROUP BY origin_country, dest_country"""
 AVG_DISTANCE_LONG_DELAYS_SQL = f"""
 WITH {_TYPED} SELECT 120 AS threshold, count(*) AS flights, avg(distance) AS avg_distance FROM t WHERE delay > 120"""
 WORST_ORIGIN_AIRPORTS_SQL = f"""
