@@ -395,14 +395,17 @@ def run_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return yearly_sales(sales)
 
 
+def _sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir, ("invoice_header", "invoice_details", "pharmacy_customers", "products"))
+    return sales_fact(src["invoice_header"], src["invoice_details"], src["pharmacy_customers"], src["products"])
+
+
 def run_weekday_category_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, sales = _sales_table(spark, source_dir, "weekday_category_pivot")
-    return weekday_category_pivot(sales)
+    return weekday_category_pivot(_sales_rows(spark, source_dir))
 
 
 def run_category_pivot_discovered(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, sales = _sales_table(spark, source_dir, "category_pivot_discovered")
-    return category_pivot_discovered(sales)
+    return category_pivot_discovered(_sales_rows(spark, source_dir))
 
 
 def run_monthly_sales_unpivot(spark: SparkSession, source_dir: str) -> DataFrame:
