@@ -469,8 +469,7 @@ def run_restricted_store_view(spark: SparkSession, source_dir: str, store_id: in
         f"WHERE store_id = {int(store_id)}")
 
 
-def promote_customers(space: TableSpace, bronze: DataFrame, key=("customer_id",),
-                      silver_table: str = "silver_customers", gold_table: str = "gold_customers") -> DataFrame:
+def promote_customers(space: TableSpace, bronze: DataFrame, *, key, silver_table: str, gold_table: str) -> DataFrame:
     """Replace silver with the bronze rows and gold with a copy of silver, only
     when the key is unique, e-mails are valid and phones are present.
 
@@ -496,7 +495,7 @@ def run_customer_promotion_gate(spark: SparkSession, source_dir: str, key=("cust
     space = TableSpace(spark, new_run_dir(spark, "customer_promotion_gate"))
     bronze = space.replace(bronze_table, read_table(spark, source_dir, "pharmacy_customers"))
     try:
-        return promote_customers(space, bronze, key, silver_table, gold_table)
+        return promote_customers(space, bronze, key=key, silver_table=silver_table, gold_table=gold_table)
     except PromotionRefused as refused:
         return refused.report
 

@@ -133,12 +133,14 @@ def test_promotion_refused_leaves_silver_and_gold(spark):
                                    "customer_id int, email string, telephone string")
     space.create("silver_customers", bronze.limit(1))
     with pytest.raises(PromotionRefused) as refused:
-        promote_customers(space, bronze)
+        promote_customers(space, bronze, key=["customer_id"], silver_table="silver_customers",
+                          gold_table="gold_customers")
     assert refused.value.report.first()["duplicate_keys"] == 1
     assert space.table("silver_customers").count() == 1
     assert not spark.catalog.tableExists(space.name("gold_customers"))
     ok = spark.createDataFrame([(1, "a@b.co", "1"), (2, None, "2")], "customer_id int, email string, telephone string")
-    assert promote_customers(space, ok).first()["promoted"]
+    assert promote_customers(space, ok, key=["customer_id"], silver_table="silver_customers",
+                             gold_table="gold_customers").first()["promoted"]
     assert space.table("gold_customers").count() == 2
 
 
