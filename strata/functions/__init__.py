@@ -1,0 +1 @@
+"""Column expressions, strict JSON parsing, column names and SQL functions."""

@@ -1,0 +1 @@
+"""Catalog tables and views in a shared folder."""

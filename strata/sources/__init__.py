@@ -1,0 +1 @@
+"""Readers for files, landing folders and databases."""

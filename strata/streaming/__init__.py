@@ -1,0 +1 @@
+"""Structured Streaming ingestion and hops between table layers."""
