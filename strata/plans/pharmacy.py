@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.scalar import (EMAIL_PATTERN, email_url, full_match, gross_less_discount, is_blank,
                                      iso_date, net_amount, site_type)
-from strata.operators.changes import delete_where, merge_upsert, update_where
+from strata.operators.changes import delete_where, merge_latest, update_where
 from strata.operators.dedup import latest_per_key, one_per_key
 from strata.operators.quality import (Check, PromotionRefused, apply_checks, checks_from_metadata, gate_counts,
                                       split_checked)
@@ -348,21 +348,23 @@ def run_store_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_silver_invoice_header(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the current positive-total documents into the silver header table by doc_id."""
+    """Upsert the extract into the current-document table by doc_id (the newest
+    version wins, whatever order versions arrive in); the silver header is a
+    view of its documents with a positive total."""
     space = TableSpace(spark, new_run_dir(spark, "silver_invoice_header"))
     header = read_table(spark, source_dir, "invoice_header")
-    target = space.create("silver_invoice_header", header.limit(0))
-    return space.replace("silver_invoice_header",
-                         merge_upsert(target, silver_invoice_header(header), ["doc_id"], check=False))
+    current = space.create("invoice_header_current", header.limit(0))
+    space.replace("invoice_header_current", merge_latest(current, header, ["doc_id"], ["_writetime"]))
+    return space.create_view("silver_invoice_header",
+                             f"SELECT * FROM {space.name('invoice_header_current')} WHERE doc_total > 0")
 
 
 def run_silver_invoice_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the current invoice lines into the silver lines table by detail_id."""
+    """Upsert the extract into the silver lines table by detail_id; the newest version wins."""
     space = TableSpace(spark, new_run_dir(spark, "silver_invoice_details"))
     details = read_table(spark, source_dir, "invoice_details")
     target = space.create("silver_invoice_details", details.limit(0))
-    return space.replace("silver_invoice_details",
-                         merge_upsert(target, silver_invoice_details(details), ["detail_id"], check=False))
+    return space.replace("silver_invoice_details", merge_latest(target, details, ["detail_id"], ["_writetime"]))
 
 
 def run_silver_pharmacy_customers(spark: SparkSession, source_dir: str) -> DataFrame:

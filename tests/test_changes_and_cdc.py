@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from strata.operators.cdc import ChangeFeed, latest_events, merge_changes, scd1, scd2
-from strata.operators.changes import (Clause, MergeConflictError, delete_where, merge_conditional, merge_upsert,
-                                      update_where)
+from strata.operators.changes import (Clause, MergeConflictError, delete_where, merge_conditional, merge_latest,
+                                      merge_upsert, update_where)
 from strata.operators.dedup import latest_per_key
 
 PERSONS = [(1, "Ana", 18), (2, "Bob", 25), (3, "Alice", 30), (4, "Dan", None), (5, "Eve", 41), (6, "Fay", 52)]
@@ -127,3 +127,13 @@ def test_merge_keeps_the_target_column_order(spark):
         merged = merge_upsert(target, source, ["line"], broadcast_max_rows=10 if rows is None else rows)
         assert merged.columns == ["doc", "line", "q"]
         assert sorted(tuple(r) for r in merged.collect()) == [("d1", "l1", 1), ("d2", "l2", 2)]
+
+
+def test_merge_latest_never_lets_an_older_version_win(spark):
+    target = spark.createDataFrame([("d1", 5, "v5"), ("d2", 1, "v1"), ("d3", 2, "v2")], "k string, w int, v string")
+    source = spark.createDataFrame([("d1", 3, "late"), ("d2", 4, "new"), ("d2", 2, "mid"), ("d4", 1, "ins")],
+                                   "k string, w int, v string")
+    for limit in (10, 0):
+        got = {r["k"]: (r["w"], r["v"]) for r in
+               merge_latest(target, source, ["k"], ["w"], broadcast_max_rows=limit).collect()}
+        assert got == {"d1": (5, "v5"), "d2": (4, "new"), "d3": (2, "v2"), "d4": (1, "ins")}
