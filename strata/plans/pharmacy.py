@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.scalar import (EMAIL_PATTERN, email_url, full_match, gross_less_discount, is_blank,
@@ -212,6 +212,20 @@ def store_monthly_sales(headers: DataFrame, lines: DataFrame, stores: DataFrame)
             .select("store_id", "store_name", "anio", "mes", "venta_total", "documents"))
 
 
+def top_products_by_category(sales: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` products with the highest net sales in each category, ranked.
+
+    Sales are summed per (category, product) first; the ranking window then
+    holds one row per product of a category, never line-level rows.  Ties
+    are broken by product id.
+    """
+    per_product = sales.groupBy("category", "product_id", "product_name").agg(
+        F.sum("total_mount").alias("net_sales"))
+    w = Window.partitionBy("category").orderBy(F.col("net_sales").desc_nulls_last(), F.col("product_id"))
+    ranked = per_product.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("rank") <= k).select("category", "rank", "product_id", "product_name", "net_sales")
+
+
 def invoices_with_customer(header: DataFrame, customers: DataFrame) -> DataFrame:
     """Every current document with its customer's name and number, unknown customers kept."""
     h = current_headers(header, ["customer_id", "doc_total"]).drop("_writetime")
@@ -416,6 +430,10 @@ def run_monthly_sales_unpivot(spark: SparkSession, source_dir: str) -> DataFrame
     return monthly_sales_unpivot(wide)
 
 
+def run_top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return top_products_by_category(_sales_rows(spark, source_dir))
+
+
 def run_invoices_with_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _sources(spark, source_dir, ("invoice_header", "pharmacy_customers"))
     return invoices_with_customer(s["invoice_header"], s["pharmacy_customers"])
@@ -585,6 +603,15 @@ SELECT g.store_id, st.store_name, g.anio, g.mes, g.venta_total, g.documents
 FROM g LEFT JOIN st ON g.store_id = st.store_id
 """
 
+TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+p AS (SELECT category, product_id, any_value(product_name) AS product_name, SUM(total_mount) AS net_sales
+      FROM s GROUP BY category, product_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY net_sales DESC NULLS LAST, product_id) AS INT)
+                AS rank FROM p)
+SELECT category, rank, product_id, product_name, net_sales FROM r WHERE rank <= 3
+"""
+
 INVOICES_WITH_CUSTOMER_SQL = f"""
 WITH {_CURRENT}
 SELECT h.doc_id, h.customer_id, h.doc_total, c.customer_name, c.customer_number
