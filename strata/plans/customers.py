@@ -316,7 +316,7 @@ def run_expire_customer_history(spark: SparkSession, source_dir: str, horizon: i
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the change-feed table
+# The same results stated in SQL (DuckDB) over the change-feed table, for the tests
 # ---------------------------------------------------------------------------
 
 CUSTOMER_FEED_CLEAN_FILTER = """

@@ -105,7 +105,7 @@ def run_device_readings_rescued(spark: SparkSession, source_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB), for the tests
 # ---------------------------------------------------------------------------
 
 _OBJECTS = """

@@ -161,7 +161,7 @@ def run_flight_column_profile(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results stated in SQL (DuckDB), for the tests
 # ---------------------------------------------------------------------------
 
 _TYPED = """

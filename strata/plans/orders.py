@@ -194,7 +194,7 @@ def run_all_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the order lines
+# The same results stated in SQL (DuckDB) over the order lines, for the tests
 # ---------------------------------------------------------------------------
 
 _PARSED = """

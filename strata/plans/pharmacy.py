@@ -521,7 +521,7 @@ def run_customer_promotion_gate(spark: SparkSession, source_dir: str, key=("cust
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports above, over the raw extracts
+# The same reports stated in SQL (DuckDB) over the raw extracts, for the tests
 # ---------------------------------------------------------------------------
 
 _CURRENT = """
