@@ -35,9 +35,16 @@ def full_match(text: str | Column, pattern: str) -> Column:
     return t.rlike(pattern) & (F.regexp_extract(t, pattern, 0) == t)
 
 
-def net_amount(quantity: str | Column, price: str | Column, discount_percent: str | Column) -> Column:
-    """Line amount ``quantity × price × (1 − discount_percent / 100)``."""
-    return _c(quantity) * _c(price) * (F.lit(1.0) - _c(discount_percent) / F.lit(100.0))
+def net_amount(quantity: str | Column, price: str | Column, discount: str | Column, unit: str = "percent") -> Column:
+    """Line amount ``quantity × price × (1 − discount)``.
+
+    ``unit`` says how the discount is written: 'percent' (0–100, divided by
+    100) or 'fraction' (0–1, used as is).
+    """
+    if unit not in ("percent", "fraction"):
+        raise ValueError("unit must be 'percent' or 'fraction'")
+    d = _c(discount) / F.lit(100.0) if unit == "percent" else _c(discount)
+    return _c(quantity) * _c(price) * (F.lit(1.0) - d)
 
 
 def gross_less_discount(quantity: str | Column, price: str | Column, discount_percent: str | Column) -> Column:

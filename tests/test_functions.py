@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from strata.functions.columns import ColumnNameError, normalize_columns, normalize_name
 from strata.functions.json import rescued_data, schema_from_sample, typed_fields
 from strata.functions.scalar import (delay_level, email_domain, email_url, epoch_to_utc_date, epoch_to_whole_second,
-                                     full_match, iso_date, iso_timestamp, letter_grade, lookup, site_type,
+                                     full_match, iso_date, iso_timestamp, letter_grade, lookup, net_amount, site_type,
                                      spend_class, strict_int, tenure_class)
 from strata.functions.sql_functions import register_delay_functions, register_email_functions, register_grade_function
 
@@ -151,3 +151,12 @@ def test_no_python_in_function_plans(spark):
     plan = df.select(strict_int("d"), site_type("e"), letter_grade("g"), F.col("d"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_net_amount_units(spark):
+    df = spark.createDataFrame([(2, 10.0, 25.0, 0.25)], "q int, p double, pct double, frac double")
+    r = df.select(net_amount("q", "p", "pct").alias("a"),
+                  net_amount("q", "p", "frac", unit="fraction").alias("b")).first()
+    assert r["a"] == r["b"] == 15.0
+    with pytest.raises(ValueError):
+        net_amount("q", "p", "pct", unit="ratio")

@@ -121,3 +121,13 @@ def test_order_pipeline_end_to_end(spark):
     metrics = {r["rule"]: (r["passed_records"], r["failed_records"])
                for r in pipeline.lake.load("metrics/expectations").collect()}
     assert metrics == {"valid_order_id": (4, 0), "valid_customer_id": (3, 1), "valid_timestamp": (3, 1)}
+
+
+def test_spend_profile_can_count_only_large_purchases(spark):
+    # Made-up buyer with purchases of 600 and 480; only the first is above 500.
+    students = spark.createDataFrame([("S1", None, 3.0, '{"first_name": "Ana", "last_name": "Lopez"}')],
+                                     "student_id string, email string, gpa double, profile string")
+    enrollments = spark.createDataFrame([("e1", 1704067200, "S1", 1, 600.0, None),
+                                         ("e2", 1706745600, "S1", 1, 480.0, None)], school.ENROLLMENT_SCHEMA)
+    assert school.customer_spend_profile(students, enrollments).first()["total_gasto"] == 1080.0
+    assert school.customer_spend_profile(students, enrollments, min_purchase=500).first()["total_gasto"] == 600.0
