@@ -146,10 +146,10 @@ class CustomerHistoryStream:
     nothing.  Reading takes, per key, its most recent recomputation.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lakehouse, buckets: int = 64):
+    def __init__(self, spark: SparkSession, lake: Lakehouse, buckets: int | None = None):
         self.spark = spark
         self.lake = lake
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def run(self, landing_dir: str) -> None:
         events = landing_stream(self.spark, landing_dir, FEED_FILE_SCHEMA, "json", "*.json",
