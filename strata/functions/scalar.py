@@ -47,6 +47,16 @@ def net_amount(quantity: str | Column, price: str | Column, discount: str | Colu
     return _c(quantity) * _c(price) * (F.lit(1.0) - d)
 
 
+def exact_sum(value: str | Column) -> Column:
+    """Sum of DOUBLE amounts that does not depend on the order rows are added in.
+
+    Each value is fixed to a decimal with ten digits after the point and the
+    decimals are added exactly, so every run and every partitioning gives
+    the same total; the total is returned as DOUBLE.
+    """
+    return F.sum(_c(value).cast("decimal(38,10)")).cast("double")
+
+
 def gross_less_discount(quantity: str | Column, price: str | Column, discount_percent: str | Column) -> Column:
     """Line amount written as ``q·p − q·p·d / 100``, the sales-table formula."""
     gross = _c(quantity) * _c(price)

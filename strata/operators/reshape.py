@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.scalar import exact_sum
+
 
 def pivot_sum(df: DataFrame, group: Sequence[str], pivot: str | Column, value: str | Column,
               values: Sequence | None = None, names: Sequence[str] | None = None) -> DataFrame:
-    """Sum ``value`` per ``group`` with one column per pivot value.
+    """Sum ``value`` per ``group`` with one column per pivot value (sums as in ``exact_sum``).
 
     With ``values`` listed the columns are fixed and the data is read once;
     without them Spark first finds the distinct pivot values (one extra job).
@@ -27,7 +29,7 @@ def pivot_sum(df: DataFrame, group: Sequence[str], pivot: str | Column, value: s
     base = df.select(*[F.col(g) for g in group], p.alias("__pivot"), v.alias("__value"))
     grouped = base.groupBy(*group)
     out = (grouped.pivot("__pivot", list(values)) if values is not None else grouped.pivot("__pivot")).agg(
-        F.sum("__value"))
+        exact_sum("__value"))
     if values is not None and names is not None:
         out = out.select(*group, *[F.col(f"`{str(v)}`").alias(n) for v, n in zip(values, names)])
     return out

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.json import fields_of_members, members, rescued_from_members, schema_from_sample
-from strata.functions.scalar import utc_date
+from strata.functions.scalar import exact_sum, utc_date
 from strata.streaming.ingest import run_to_table
 from strata.workspace import read_table
 
@@ -68,7 +68,7 @@ def daily_activity(messages: DataFrame, schema: T.StructType = READING_SCHEMA) -
                         "calories_burnt", "miles_walked").dropDuplicates(["user_id", "activity_date", "value"])
     return once.groupBy("user_id", "activity_date").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("num_steps").alias("total_steps"),
-        F.sum("calories_burnt").alias("total_calories"), F.sum("miles_walked").alias("total_miles"))
+        exact_sum("calories_burnt").alias("total_calories"), exact_sum("miles_walked").alias("total_miles"))
 
 
 def consume_messages(spark: SparkSession, message_dir: str, table_path: str, checkpoint: str,

@@ -21,8 +21,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.scalar import (EMAIL_PATTERN, email_url, full_match, gross_less_discount, is_blank,
-                                     iso_date, net_amount, site_type)
+from strata.functions.scalar import (EMAIL_PATTERN, email_url, exact_sum, full_match, gross_less_discount,
+                                     is_blank, iso_date, net_amount, site_type)
 from strata.operators.changes import delete_where, merge_latest, update_where
 from strata.operators.dedup import latest_per_key, one_per_key
 from strata.operators.quality import (Check, PromotionRefused, apply_checks, checks_from_metadata, gate_counts,
@@ -106,7 +106,7 @@ def monthly_sales_summary(headers: DataFrame, lines: DataFrame, customers: DataF
                  .join(products.select("product_id", "category"), "product_id")
                  .groupBy(F.year("doc_date").alias("anio"), F.month("doc_date").alias("mes"), "customer_id",
                           "category")
-                 .agg(F.sum(net_amount("quantity", "unit_price", "discount_percent")).alias("venta_total")))
+                 .agg(exact_sum(net_amount("quantity", "unit_price", "discount_percent")).alias("venta_total")))
     return (per_group.join(customers.select("customer_id", "customer_name"), "customer_id")
             .select("anio", "mes", "customer_id", "customer_name", "category", "venta_total"))
 
@@ -159,7 +159,7 @@ def sales_fact(header: DataFrame, details: DataFrame, customers: DataFrame, prod
 
 def yearly_sales(sales: DataFrame) -> DataFrame:
     """Net sales per year from the wide sales table."""
-    return sales.groupBy("anio").agg(F.sum("total_mount").alias("total_mount"))
+    return sales.groupBy("anio").agg(exact_sum("total_mount").alias("total_mount"))
 
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -205,7 +205,7 @@ def store_monthly_sales(headers: DataFrame, lines: DataFrame, stores: DataFrame)
     per_store = (lines.select("doc_id", "quantity", "unit_price", "discount_percent")
                  .join(headers.select("doc_id", "store_id", "doc_date"), "doc_id")
                  .groupBy("store_id", F.year("doc_date").alias("anio"), F.month("doc_date").alias("mes"))
-                 .agg(F.sum(net_amount("quantity", "unit_price", "discount_percent")).alias("venta_total"),
+                 .agg(exact_sum(net_amount("quantity", "unit_price", "discount_percent")).alias("venta_total"),
                       F.count_distinct("doc_id").alias("documents")))
     names = one_per_key(stores.select("store_id", "store_name"), ["store_id"])
     return (per_store.join(names, "store_id", "left")
@@ -220,7 +220,7 @@ def top_products_by_category(sales: DataFrame, k: int = 3) -> DataFrame:
     are broken by product id.
     """
     per_product = sales.groupBy("category", "product_id", "product_name").agg(
-        F.sum("total_mount").alias("net_sales"))
+        exact_sum("total_mount").alias("net_sales"))
     w = Window.partitionBy("category").orderBy(F.col("net_sales").desc_nulls_last(), F.col("product_id"))
     ranked = per_product.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= k).select("category", "rank", "product_id", "product_name", "net_sales")
@@ -284,7 +284,7 @@ def category_sales(customers: DataFrame, header: DataFrame, details: DataFrame,
              .join(valid, "customer_id")
              .join(unique_products(products, ["product_name", "category"]), "product_id")
              .withColumn("line_total", net_amount("quantity", "unit_price", "discount_percent")))
-    return lines, lines.groupBy("category").agg(F.sum("line_total").alias("total"))
+    return lines, lines.groupBy("category").agg(exact_sum("line_total").alias("total"))
 
 
 def email_site_labels(customers: DataFrame) -> DataFrame:
@@ -459,7 +459,7 @@ def run_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _sources(spark, source_dir, ("pharmacy_customers", "invoice_header", "invoice_details", "products"))
     lines, _ = category_sales(s["pharmacy_customers"], s["invoice_header"], s["invoice_details"], s["products"])
     lines = lake.save(lines, "gold/sales_lines")
-    return lines.groupBy("category").agg(F.sum("line_total").alias("total"))
+    return lines.groupBy("category").agg(exact_sum("line_total").alias("total"))
 
 
 def run_email_site_labels(spark: SparkSession, source_dir: str) -> DataFrame:

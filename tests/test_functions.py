@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 from strata.functions.columns import ColumnNameError, normalize_columns, normalize_name
 from strata.functions.json import rescued_data, schema_from_sample, typed_fields
 from strata.functions.scalar import (delay_level, email_domain, email_url, epoch_to_utc_date, epoch_to_whole_second,
-                                     full_match, iso_date, iso_timestamp, letter_grade, lookup, net_amount, site_type,
-                                     spend_class, strict_int, tenure_class)
+                                     exact_sum, full_match, iso_date, iso_timestamp, letter_grade, lookup, net_amount,
+                                     site_type, spend_class, strict_int, tenure_class)
 from strata.functions.sql_functions import register_delay_functions, register_email_functions, register_grade_function
 
 
@@ -160,3 +160,10 @@ def test_net_amount_units(spark):
     assert r["a"] == r["b"] == 15.0
     with pytest.raises(ValueError):
         net_amount("q", "p", "pct", unit="ratio")
+
+
+def test_exact_sum_does_not_depend_on_partitioning(spark):
+    values = [(0.1,), (0.2,), (1e12,), (0.3,), (-1e12,), (0.7,)] * 50
+    df = spark.createDataFrame(values, "v double")
+    totals = {df.repartition(n).agg(exact_sum("v")).first()[0] for n in (1, 3, 7, 16)}
+    assert len(totals) == 1 and abs(totals.pop() - 65.0) < 1e-9
