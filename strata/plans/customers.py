@@ -297,7 +297,8 @@ def run_customers_as_of_time(spark: SparkSession, source_dir: str,
 def run_restore_customers_version(spark: SparkSession, source_dir: str, version: int = 2) -> DataFrame:
     """Append the restoring version to the change table; return its rows."""
     lake, ct = _versions(spark, source_dir, "restore_customers_version")
-    _, rows = ct.restore(version)
+    # A key is restored when any column of the current-customer table differs.
+    _, rows = ct.restore(version, compare=list(PAYLOAD) + ["timestamp_datetime"])
     rows = lake.save(rows, "history/customers_restore")
     lake.save(rows.select(*ct.rows.columns), "history/customers_changes", mode="append")
     return rows.select(*CURRENT_COLUMNS, "_op", "_version")
