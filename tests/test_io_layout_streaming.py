@@ -232,3 +232,14 @@ def test_ingest_keeps_what_does_not_fit(spark, folder):
     assert rows["x"]["id"] == 1 and rows["x"]["n"]["a"] is True and rows["x"]["_rescued_data"] is None
     assert rows["y"]["id"] is None and json.loads(rows["y"]["_rescued_data"]) == {"id": "2", "extra": 5}
     assert rows[None]["_rescued_data"] == '{"id": 3, "v": '
+
+
+def test_jdbc_watermark_read_runs_in_the_database(spark):
+    db = JdbcSource(spark, "jdbc:derby:memory:strata_watermark_db;create=true")
+    df = spark.range(0, 100).select(F.col("id").alias("k"),
+                                    F.timestamp_seconds(F.col("id") * 86400).cast("timestamp_ntz").alias("d"))
+    db.write(df, "docs", mode="overwrite")
+    since = db.read_since("docs", "d", F.lit("1970-03-01").cast("timestamp_ntz"))
+    assert since.count() == 41
+    plan = since._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [*IsNotNull(d), *GreaterThanOrEqual(d," in plan
