@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.changes import merge_upsert
 from strata.plans import devices, flights, pharmacy, school
-from strata.workspace import read_table
+from strata.workspace import Lakehouse, read_table
 
 
 def plan_of(df) -> str:
@@ -49,3 +49,18 @@ def test_small_merge_source_does_not_shuffle_the_target(spark, small):
     source = pharmacy.current_headers(header.filter(F.col("_writetime") >= "2024-07-01"))
     plan = plan_of(merge_upsert(target, source, ["doc_id"]))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_bucketed_silver_tables_join_without_a_shuffle(spark, small):
+    lake = Lakehouse.create(spark, "bucket-plan-test")
+    silver = pharmacy.build_layers(spark, small, lake)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        gold = pharmacy.monthly_sales_summary(silver["invoice_header"], silver["invoice_details"],
+                                              silver["pharmacy_customers"], silver["products"])
+        plan = gold._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin [doc_id" in plan
+    assert "Exchange hashpartitioning(doc_id" not in plan
