@@ -137,3 +137,14 @@ def test_merge_latest_never_lets_an_older_version_win(spark):
         got = {r["k"]: (r["w"], r["v"]) for r in
                merge_latest(target, source, ["k"], ["w"], broadcast_max_rows=limit).collect()}
         assert got == {"d1": (5, "v5"), "d2": (4, "new"), "d3": (2, "v2"), "d4": (1, "ins")}
+
+
+def test_scd2_successors_across_time_buckets_match_one_window(spark):
+    # One hot key with events spread over many hours, plus a sparse key.
+    rows = [("hot", "UPDATE" if i % 7 else "DELETE", i * 1733, f"v{i}") for i in range(300)]
+    rows += [("cold", "INSERT", 5, "a"), ("cold", "UPDATE", 90000, "b")]
+    events = spark.createDataFrame(rows, "id string, operation string, seq int, name string")
+    split = scd2(events, FEED, "seq", bucket_seconds=3600)
+    whole = scd2(events, FEED, "seq", bucket_seconds=None)
+    assert rows_of(split) == rows_of(whole)
+    assert split.filter(F.col("__CURRENT")).count() == 2
