@@ -70,14 +70,26 @@ class TableSpace:
         return self.table(table)
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace rows and schema: write a new location, then swap it in."""
+        """Replace rows and schema: write a new location, then swap it in.
+
+        The swap is one catalog change when the schema is unchanged or only
+        gains columns at the end; other schema changes re-create the entry.
+        """
         if not self.spark.catalog.tableExists(self.name(table)):
             return self.create(table, df)
         loc = self._new_location(table)
         df.write.parquet(loc)
         new_schema = self.spark.read.parquet(loc).schema
-        if new_schema != self.table(table).schema:
-            # A schema change re-creates the catalog entry over the new files.
+        old_schema = self.table(table).schema
+        added = new_schema.fields[len(old_schema.fields):]
+        if new_schema != old_schema and new_schema.fields[:len(old_schema.fields)] == old_schema.fields and added:
+            # New columns at the end: widen the table first (its current files
+            # read NULL there), then point it at the new files.
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({cols})")
+            old_schema = new_schema
+        if new_schema != old_schema:
+            # Any other schema change re-creates the catalog entry over the new files.
             self.spark.sql(f"DROP TABLE {self.name(table)}")
             self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{loc}'")
         else:

@@ -243,3 +243,12 @@ def test_jdbc_watermark_read_runs_in_the_database(spark):
     assert since.count() == 41
     plan = since._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [*IsNotNull(d), *GreaterThanOrEqual(d," in plan
+
+
+def test_replace_with_new_columns_keeps_the_table_entry(spark):
+    space = TableSpace(spark, new_run_dir(spark, "widen-test"))
+    space.create("t", spark.createDataFrame([(1, "a")], "id int, v string"))
+    wider = space.replace("t", spark.createDataFrame([(2, "b", 3.5)], "id int, v string, extra double"))
+    assert wider.columns == ["id", "v", "extra"] and [tuple(r) for r in wider.collect()] == [(2, "b", 3.5)]
+    narrower = space.replace("t", spark.createDataFrame([("c",)], "v string"))
+    assert narrower.columns == ["v"] and narrower.count() == 1
