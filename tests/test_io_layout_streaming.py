@@ -17,7 +17,7 @@ from strata.operators.reshape import approx_profile, numeric_profile, pivot_sum,
 from strata.functions.sql_functions import register_delay_functions, register_python_delay_level
 from strata.sinks.tables import SchemaMismatchError, TableSpace, publish_temp_view
 from strata.sources.files import read_auto, read_binary, read_csv, read_json_array, with_file_lineage
-from strata.sources.jdbc import JdbcSource, register_jdbc_catalog
+from strata.sources.jdbc import JdbcSource, hex_prefix_predicates, register_jdbc_catalog
 from strata.streaming.hops import compact_keyed_upserts, read_keyed_upserts, run_keyed_upserts, run_running_counts
 from strata.streaming.ingest import BronzeIngest, ResetRefused, run_to_table
 from strata.workspace import Lakehouse, new_run_dir
@@ -252,3 +252,13 @@ def test_replace_with_new_columns_keeps_the_table_entry(spark):
     assert wider.columns == ["id", "v", "extra"] and [tuple(r) for r in wider.collect()] == [(2, "b", 3.5)]
     narrower = space.replace("t", spark.createDataFrame([("c",)], "v string"))
     assert narrower.columns == ["v"] and narrower.count() == 1
+
+
+def test_jdbc_read_by_predicates_covers_every_row_once(spark):
+    db = JdbcSource(spark, "jdbc:derby:memory:strata_predicate_db;create=true")
+    df = spark.range(0, 500).select(F.col("id").alias("k"))
+    db.write(df, "nums", mode="overwrite")
+    parts = ['"k" < 100', '"k" >= 100 AND "k" < 400', '"k" >= 400 OR "k" IS NULL']
+    back = db.read("nums", predicates=parts)
+    assert back.rdd.getNumPartitions() == 3 and rows_of(back) == rows_of(df)
+    assert len(hex_prefix_predicates("doc_id")) == 17
