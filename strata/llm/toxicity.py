@@ -23,8 +23,8 @@ from strata.workspace import read_table
 #: Weights that words share by their hash.
 _BUCKETS = 1 << 18
 
-#: Log-odds of a word that training hasn't seen to be toxic.
-UNSEEN_WORD = -9.0
+#: Log-odds to be toxic of a word that doesn't tell toxic documents from clean ones, or that training hasn't seen.
+OTHER_WORD = -9.0
 
 #: Words of one chain; the words of a longer text make several chains.
 CHAIN_WORDS = 64
@@ -124,7 +124,7 @@ def fit_toxicity(labelled: DataFrame, *, id_column: str = "doc_id", text_column:
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label")).where(
         ~is_held_out("id") & F.col("label").isin(0, 1) & (F.octet_length("text") <= longest))
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    model = ToxicityModel(np.full(_BUCKETS, UNSEEN_WORD), np.zeros((2, 2)), np.array([-3.0, 0, 0, 0]))
+    model = ToxicityModel(np.full(_BUCKETS, OTHER_WORD), np.zeros((2, 2)), np.array([-3.0, 0, 0, 0]))
     if len(counts) < 2:
         return model
     sample = labelled_sample(rows, "label", "id", documents).orderBy("id", "text").toPandas()
@@ -133,7 +133,8 @@ def fit_toxicity(labelled: DataFrame, *, id_column: str = "doc_id", text_column:
         return model
     buckets, _, _, first = _word_buckets(*text_bytes(pa.array(sample["text"])))
     document = np.repeat(np.arange(len(sample)), np.diff(first))
-    labels = _toxic_buckets(buckets, document, toxic)[buckets] & toxic[document]
+    telling = _toxic_buckets(buckets, document, toxic)  # all other words share one weight, as unseen words do
+    labels = telling[buckets] & toxic[document]
 
     chain, place, n_chains = _chains(first)
     table, truth = np.full((n_chains, CHAIN_WORDS), -1), np.zeros((n_chains, CHAIN_WORDS))
@@ -147,7 +148,7 @@ def fit_toxicity(labelled: DataFrame, *, id_column: str = "doc_id", text_column:
         found, moves = _forward_backward(np.where(full, model.words[own], -30), model.moves)
         wrong = np.bincount(own[full], weights=(found - real)[full], minlength=_BUCKETS)
         seen = np.bincount((2 * real[:, :-1] + real[:, 1:]).ravel(), minlength=4).reshape(2, 2)
-        return [wrong / len(some), (moves - seen) / len(some) + 1e-3 * model.moves]
+        return [wrong * telling / len(some), (moves - seen) / len(some) + 1e-3 * model.moves]
 
     _adam([model.words, model.moves], field_gradients, 150, 0.15)
 
