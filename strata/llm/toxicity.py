@@ -114,20 +114,22 @@ def _toxic_buckets(buckets: np.ndarray, document: np.ndarray, toxic: np.ndarray)
     return (ratio > 2 * np.log((both > 0).sum()) + 4) & (a * (1 - share) > 5 * (both - a) * share)
 
 
-def fit_toxicity(labelled: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
-                 documents: int = 1500, longest: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
+                 label_column: str = "toxic", documents: int = 1500, longest: int = 20_000) -> ToxicityModel:
     """Learn from about ``documents`` labelled texts of each label that aren't held out.
 
     Training uses only texts of at most ``longest`` bytes, which bounds what the driver
-    gets.  Rows without a label or text are left out.  Without both labels every score is 0.5 or less.
+    gets.  Rows without a label or text are left out.  Without both labels every score is below 0.3.
     """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label")).where(
-        ~is_held_out("id") & F.col("label").isin(0, 1) & (F.octet_length("text") <= longest))
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where(
+        ~is_held_out("id") & F.col("label").isin(0, 1))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     model = ToxicityModel(np.full(_BUCKETS, OTHER_WORD), np.zeros((2, 2)), np.array([-3.0, 0, 0, 0]))
     if len(counts) < 2:
         return model
-    sample = labelled_sample(rows, "label", "id", documents).orderBy("id", "text").toPandas()
+    # The sample of labels is small by its parameter, so it goes to the texts and not they to it.
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.octet_length("text") <= longest)
+    sample = texts.join(F.broadcast(labelled_sample(known, "label", "id", documents)), "id").orderBy("id", "text").toPandas()
     toxic = sample["label"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return model
@@ -210,6 +212,5 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel, *, id_column: str = "d
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, as learned from labelled documents that aren't held out."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
-    return toxic_passages(docs, model).select("doc_id", is_held_out("doc_id").alias("held_out"), "score",
+    return toxic_passages(docs, fit_toxicity(docs, labels)).select("doc_id", is_held_out("doc_id").alias("held_out"), "score",
                                               (F.col("score") >= 0.3).cast("int").alias("predicted"))
