@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from strata.workspace import Lakehouse
+from strata.llm.store import WorkingTables
 
 
-def connected_components(links: DataFrame, a: str, b: str, store: Lakehouse, name: str) -> DataFrame:
+def connected_components(links: DataFrame, a: str, b: str, store: WorkingTables, name: str) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node that has a link to another.
 
     Distributed union-find: every round links each node's larger neighbours to

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from strata.llm.components import connected_components
 from strata.llm.texts import (LOWER, NOT_SPACE, find_words, mixed, shingle_hashes, slices, text_bytes,
                               word_hashes)
-from strata.workspace import Lakehouse, read_table
+from strata.llm.store import WorkingTables
+from strata.workspace import read_table
 
 #: Shingles that one block of a cluster holds; larger clusters are compared block by block.
 BLOCK_SHINGLES = 2_000_000
@@ -130,7 +131,7 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     With the defaults, a pair at the threshold shares a band with a probability over 0.9999.
     """
     spark = docs.sparkSession
-    store = Lakehouse.create(spark, "near-duplicates")
+    store = WorkingTables.create(spark, "near-duplicates")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     signed = store.save(texts.mapInArrow(_signer(shingle_words, permutations, band_rows),

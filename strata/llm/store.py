@@ -1,0 +1,25 @@
+"""Working tables of jobs with many large shuffles."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from strata.workspace import Lakehouse
+
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class WorkingTables(Lakehouse):
+    """Tables whose shuffle files are deleted once a table is written.
+
+    Later steps read the table and never the shuffles behind it, which
+    would otherwise fill the executors' disks until the driver collects its garbage.
+    """
+
+    def save(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
+        before = self.spark.conf.get(_CLEANUP, "false")
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            return super().save(df, name, mode, partition_by)
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
