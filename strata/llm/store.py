@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from strata.workspace import Lakehouse
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 class WorkingTables(Lakehouse):
-    """Tables whose shuffle files are deleted once a table is written.
+    """Tables after each of which the shuffle files behind it can go.
 
-    Later steps read the table and never the shuffles behind it, which
-    would otherwise fill the executors' disks until the driver collects its garbage.
+    Later steps read the table.  Spark deletes shuffle files only when the driver's garbage is
+    collected, which a large heap puts off until the executors' disks are full, so it is asked for here.
     """
 
     def save(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-        before = self.spark.conf.get(_CLEANUP, "false")
-        self.spark.conf.set(_CLEANUP, "true")
-        try:
-            return super().save(df, name, mode, partition_by)
-        finally:
-            self.spark.conf.set(_CLEANUP, before)
+        table = super().save(df, name, mode, partition_by)
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+        return table
