@@ -18,7 +18,7 @@ EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
 CHANGE_FEED_EMAIL_PATTERN = r"^([a-zA-Z0-9_\-\.]+)@([a-zA-Z0-9_\-\.]+)\.([a-zA-Z]{2,5})$"
 
 # Integer text: an optional minus sign followed by digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _c(c: str | Column) -> Column:
@@ -72,7 +72,7 @@ def strict_int(text: str | Column) -> Column:
 def iso_date(text: str | Column) -> Column:
     """``yyyy-MM-dd`` text naming a real calendar date as DATE, else NULL."""
     t = _c(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def iso_timestamp(text: str | Column) -> Column:
@@ -83,7 +83,7 @@ def iso_timestamp(text: str | Column) -> Column:
     the result does not depend on the session time zone.
     """
     t = _c(text)
-    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
     zoned = F.when(t.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(shape), F.regexp_replace(zoned, " ", "T").try_cast("timestamp"))
 

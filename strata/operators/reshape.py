@@ -88,7 +88,7 @@ def approx_profile(df: DataFrame, columns: Sequence[str], relative_error: float
 
 
 def text_column_profile(df: DataFrame, columns: Sequence[str], numeric: Sequence[str],
-                        number_pattern: str = r"^-?[0-9]+$") -> DataFrame:
+                        number_pattern: str = r"^-?[0-9]+\z") -> DataFrame:
     """Missing and inconsistent values of raw text columns, one row per column.
 
     ``null_count`` counts NULLs, ``blank_count`` empty or white-space text and

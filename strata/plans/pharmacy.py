@@ -29,7 +29,7 @@ from strata.operators.quality import (Check, PromotionRefused, apply_checks, che
                                       split_checked)
 from strata.operators.reshape import pivot_sum, unpivot
 from strata.sinks.tables import TableSpace, with_comments
-from strata.workspace import Lakehouse, new_run_dir, read_table
+from strata.workspace import Lakehouse, new_run_dir, read_table, shared_root
 
 PHARMACY_TABLES = ("pharmacy_customers", "stores", "products", "invoice_header", "invoice_details")
 
@@ -175,9 +175,22 @@ def weekday_category_pivot(sales: DataFrame) -> DataFrame:
 def category_pivot_discovered(sales: DataFrame) -> DataFrame:
     """Net sales per year and month with one column per category found in the data.
 
-    A NULL category gets its own column, named 'null'.
+    A NULL category gets its own column, named 'null'.  Column names ignore case, so a category whose
+    name is taken gets a number behind it; each column's comment has the exact category.
     """
-    return pivot_sum(sales, ["anio", "mes"], "category", "total_mount")
+    shared_root(sales.sparkSession)
+    sums = sales.groupBy("anio", "mes", "category").agg(exact_sum("total_mount").alias("total")).checkpoint()
+    columns, taken = [], {"anio", "mes"}
+    for (category,) in sums.select("category").distinct().orderBy("category").collect():
+        stem, turn = "null" if category is None else category, 1
+        name = stem
+        while name.lower() in taken:
+            turn += 1
+            name = f"{stem}_{turn}"
+        taken.add(name.lower())
+        total = F.max(F.when(F.col("category").eqNullSafe(F.lit(category)), F.col("total")))
+        columns.append(total.alias(name, metadata={"comment": stem}))
+    return sums.groupBy("anio", "mes").agg(*columns) if columns else sums.select("anio", "mes").distinct()
 
 
 QUARTER_MONTHS = ("ventas_enero", "ventas_febrero", "ventas_marzo")

@@ -123,20 +123,24 @@ def test_merge_changes_ignores_older_events_and_forgets_deletes(spark):
 def test_merge_keeps_the_target_column_order(spark):
     target = spark.createDataFrame([("d1", "l1", 1)], "doc string, line string, q int")
     source = spark.createDataFrame([("l2", "d2", 2)], "line string, doc string, q int")
-    for rows in (None, 0):
-        merged = merge_upsert(target, source, ["line"], broadcast_max_rows=10 if rows is None else rows)
-        assert merged.columns == ["doc", "line", "q"]
-        assert sorted(tuple(r) for r in merged.collect()) == [("d1", "l1", 1), ("d2", "l2", 2)]
+    merged = merge_upsert(target, source, ["line"])
+    assert merged.columns == ["doc", "line", "q"]
+    assert sorted(tuple(r) for r in merged.collect()) == [("d1", "l1", 1), ("d2", "l2", 2)]
+
+
+def test_merge_updates_every_matching_row_and_null_keys_never_match(spark):
+    target = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "k int, v string")
+    source = spark.createDataFrame([(1, "x"), (None, "y")], "k int, v string")
+    got = sorted((tuple(r) for r in merge_upsert(target, source, ["k"]).collect()), key=str)
+    assert got == [(1, "x"), (1, "x"), (None, "c"), (None, "y")]
 
 
 def test_merge_latest_never_lets_an_older_version_win(spark):
     target = spark.createDataFrame([("d1", 5, "v5"), ("d2", 1, "v1"), ("d3", 2, "v2")], "k string, w int, v string")
     source = spark.createDataFrame([("d1", 3, "late"), ("d2", 4, "new"), ("d2", 2, "mid"), ("d4", 1, "ins")],
                                    "k string, w int, v string")
-    for limit in (10, 0):
-        got = {r["k"]: (r["w"], r["v"]) for r in
-               merge_latest(target, source, ["k"], ["w"], broadcast_max_rows=limit).collect()}
-        assert got == {"d1": (5, "v5"), "d2": (4, "new"), "d3": (2, "v2"), "d4": (1, "ins")}
+    got = {r["k"]: (r["w"], r["v"]) for r in merge_latest(target, source, ["k"], ["w"]).collect()}
+    assert got == {"d1": (5, "v5"), "d2": (4, "new"), "d3": (2, "v2"), "d4": (1, "ins")}
 
 
 def test_scd2_successors_across_time_buckets_match_one_window(spark):

@@ -72,6 +72,8 @@ def test_rescued_data_matches_hand_rule(spark, data_root, folder):
 
 def test_discovered_pivot_equals_sums_by_hand(spark, small, duck):
     wide = pharmacy.run_category_pivot_discovered(spark, small)
+    assert len({c.lower() for c in wide.columns}) == len(wide.columns)
+    exact = {f.name: f.metadata.get("comment") for f in wide.schema}
     sums = {}
     for anio, mes, cat, total in duck.execute(
             f"SELECT anio, mes, category, SUM(total_mount) FROM ({pharmacy.SALES_FACT_SQL}) GROUP BY ALL").fetchall():
@@ -79,7 +81,7 @@ def test_discovered_pivot_equals_sums_by_hand(spark, small, duck):
     cats = [c for c in wide.columns if c not in ("anio", "mes")]
     for r in wide.collect():
         for c in cats:
-            want = sums.get((r["anio"], r["mes"], c))
+            want = sums.get((r["anio"], r["mes"], exact[c]))
             assert (r[c] is None and want is None) or r[c] == pytest.approx(want, rel=1e-9)
 
 
