@@ -10,8 +10,8 @@ Joins let Spark pick the strategy: products and stores are small and are
 broadcast once adaptive execution has measured them, while lines, headers
 and customers are joined by shuffle on their keys.  The walk-in customer
 and the best-selling product each carry a large share of the rows; grouped
-aggregations combine them on the map side and adaptive skew handling splits
-them in joins.
+aggregations combine them on the map side.  Customers are deduplicated just
+before their joins, so there adaptive skew handling can't split the walk-in customer.
 """
 
 from __future__ import annotations
