@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm.store import WorkingTables
 from strata.llm.texts import slices, text_bytes
-from strata.workspace import read_table
+from strata.workspace import Lakehouse, read_table
 
 #: Bytes that the first ranks stand for: two 64-bit numbers.
 _FIRST = 16
@@ -70,7 +69,7 @@ def cut_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     id.  Strings never cross documents, and all are judged on the input.  Ids must be whole numbers.
     Null, empty and shorter texts are kept as they are; rows that repeat an id count as one document's.
     """
-    store = WorkingTables.create(docs.sparkSession, "repeats")
+    store = Lakehouse.create(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ranked = texts.where("id IS NOT NULL").mapInArrow(_first_ranks(length), "id long, at long, a long, b long").select(
         "id", "at", F.struct("a", "b").alias("pair"))
