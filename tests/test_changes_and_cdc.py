@@ -33,18 +33,14 @@ def test_delete_keeps_rows_whose_predicate_is_null(spark):
 
 
 def test_merge_upsert_updates_inserts_and_casts(spark):
-    target = spark.createDataFrame([(1, "Ecuador", "Quito", 17.0), (2, "Peru", "Lima", 33.0),
-                                    (3, "Chile", "Santiago", 19.0)],
-                                   "id int, pais string, capital string, poblacion double")
-    source = spark.createDataFrame([(2, "Peru", None, 34), (4, "Bolivia", "Sucre", 12)],
-                                   "id int, pais string, capital string, poblacion int")
-    merged = merge_upsert(target, source, ["id"])
-    assert merged.schema == target.schema
-    got = {r["id"]: r for r in merged.collect()}
-    assert len(got) == 4
-    assert got[2]["capital"] is None and got[2]["poblacion"] == 34.0
-    assert got[4]["capital"] == "Sucre"
-    assert rows_of(merge_upsert(merged, source, ["id"])) == rows_of(merged)
+    # Made-up spare parts; the delivery weighs in whole grams and has no shelf for some.
+    shelves = spark.createDataFrame([("bell-7", "A2", 95.5), ("chain-1", "B4", 310.25)], "part string, shelf string, grams double")
+    delivery = spark.createDataFrame([("saddle-9", "D1", 402), ("chain-1", None, 305), ("pump-3", None, None)],
+                                     "part string, shelf string, grams int")
+    merged = merge_upsert(shelves, delivery, ["part"])
+    assert merged.schema == shelves.schema
+    assert rows_of(merged) == [("bell-7", "A2", 95.5), ("chain-1", None, 305.0), ("pump-3", None, None), ("saddle-9", "D1", 402.0)]
+    assert rows_of(merge_upsert(merged, delivery, ["part"])) == rows_of(merged)
 
 
 def test_merge_null_keys_never_match_and_duplicates_raise(spark):

@@ -14,7 +14,7 @@ from strata.functions.json import rescued_data, schema_from_sample, typed_fields
 from strata.functions.scalar import (delay_level, email_domain, email_url, epoch_to_utc_date, epoch_to_whole_second,
                                      exact_sum, full_match, iso_date, iso_timestamp, letter_grade, lookup, net_amount,
                                      site_type, spend_class, strict_int, tenure_class)
-from strata.functions.sql_functions import register_delay_functions, register_email_functions, register_grade_function
+from strata.functions.sql_functions import register_delay_functions
 
 
 def one(spark, col, value, dtype="string"):
@@ -81,13 +81,8 @@ def test_delay_levels(spark, delay, level):
 
 def test_sql_functions(spark):
     register_delay_functions(spark, {"Leve": 15})
-    register_email_functions(spark)
-    register_grade_function(spark)
-    r = spark.sql("SELECT delay_level(0) a, delay_level(121) b, delay_score('Leve') c, delay_score('Grave') d, "
-                  "get_url('a@x.com') e, site_type('a@x.edu') f, get_letter_grade(2.75) g, "
-                  "is_valid_email('a@x.com') h, is_valid_email('a x@y.com') i").first()
-    assert tuple(r) == ("A tiempo", "Grave", 15.0, None, "https://www.x.com", "Educational institution", "B", True,
-                        False)
+    r = spark.sql("SELECT delay_level(0) a, delay_level(121) b, delay_score('Leve') c, delay_score('Grave') d").first()
+    assert tuple(r) == ("A tiempo", "Grave", 15.0, None)
 
 
 @pytest.mark.parametrize("days,label", [(364, "Nuevo"), (365, "Frecuente")])

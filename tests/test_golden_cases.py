@@ -13,96 +13,86 @@ from strata.plans import customers, orders, school
 from strata.streaming.ingest import BronzeIngest
 from strata.workspace import Lakehouse
 
-FEED = ChangeFeed(keys=("customer_id",), sequence=("ts",), payload=("name", "city"))
-SCHEMA = "customer_id string, operation string, ts long, name string, city string"
-
-
-def change_events():
-    """Made-up change events: 20 inserts, then 5 updates and 2 deletes (delete rows carry no payload)."""
-    rows = [(str(k), "INSERT", 100 + k, f"name{k}", "Quito") for k in range(1, 21)]
-    rows += [(str(k), "UPDATE", 200 + k, f"name{k}", "Cuenca") for k in (1, 5, 10, 15, 20)]
-    rows += [(str(k), "DELETE", 300 + k, None, None) for k in (3, 7)]
-    return rows
-
-
-def test_change_feed_gives_18_current_and_25_historical_rows(spark):
-    events = spark.createDataFrame(change_events(), SCHEMA)
-    assert events.count() == 27
-    current = scd1(events, FEED)
-    assert current.count() == 18
-    assert {r[0] for r in current.collect()}.isdisjoint({"3", "7"})
-    assert current.filter(F.col("city") == "Cuenca").count() == 5
-    history = scd2(events, FEED, "ts", start="start", end="end", current="cur")
-    assert history.count() == 25
-    assert history.filter("cur").count() == 18 and history.filter(~F.col("cur")).count() == 7
-
-
-def test_incremental_load_gives_174_then_174_then_199(spark):
-    landing = tempfile.mkdtemp(prefix="strata-orders-")
-    lake = Lakehouse.create(spark, "golden-orders")
+FEED = ChangeFeed(keys=("locker",), sequence=("hour",), payload=("tenant", "hall"))
+
+
+def test_change_feed_gives_current_and_past_tenants(spark):
+    # Made-up lockers: one moves twice, one is given back and let again, one is given back for good, one never changes.
+    events = spark.createDataFrame([
+        ("L1", "INSERT", 5, "Ona", "north"), ("L1", "UPDATE", 9, "Ona", "south"), ("L1", "UPDATE", 12, "Ona", "east"),
+        ("L2", "INSERT", 6, "Piet", "north"), ("L2", "DELETE", 8, None, None), ("L2", "INSERT", 15, "Quim", "north"),
+        ("L3", "INSERT", 7, "Rosa", "east"), ("L3", "DELETE", 20, None, None), ("L4", "INSERT", 7, "Sami", "west"),
+    ], "locker string, operation string, hour long, tenant string, hall string")
+    assert {r["locker"]: (r["tenant"], r["hall"]) for r in scd1(events, FEED).collect()} == {
+        "L1": ("Ona", "east"), "L2": ("Quim", "north"), "L4": ("Sami", "west")}
+    history = scd2(events, FEED, "hour", start="since", end="until", current="now")
+    assert sorted((r["locker"], r["since"], r["until"], r["now"]) for r in history.collect()) == [
+        ("L1", 5, 9, False), ("L1", 9, 12, False), ("L1", 12, None, True), ("L2", 6, 8, False), ("L2", 15, None, True),
+        ("L3", 7, 20, False), ("L4", 7, None, True)]
+
+
+def test_each_landed_file_is_loaded_once(spark):
+    landing = tempfile.mkdtemp(prefix="strata-parcels-")
+    lake = Lakehouse.create(spark, "golden-parcels")
     ingest = BronzeIngest(spark, landing, lake.path("bronze"), lake.path("_ckpt"), file_glob="*.json")
 
-    def land(name, first, n):
-        # Made-up orders, one JSON object per line.
-        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
-            for i in range(first, first + n):
-                f.write(json.dumps({"order_id": f"ORD{i:05d}", "customer_id": f"C{i % 100:03d}"}) + "\n")
+    def parcels(depot, *grams):
+        # Made-up parcels, one JSON object per line.
+        with open(os.path.join(landing, f"{depot}.json"), "w", encoding="utf-8") as f:
+            f.writelines(json.dumps({"depot": depot, "grams": g}) + "\n" for g in grams)
+
+    def loaded():
+        ingest.run()
+        return {r["depot"]: r["total"] for r in ingest.table().groupBy("depot").agg(F.sum("grams").alias("total")).collect()}
 
-    land("01.json", 0, 174)
-    ingest.run()
-    assert ingest.table().count() == 174
-    ingest.run()
-    assert ingest.table().count() == 174
-    land("02.json", 174, 25)
-    ingest.run()
-    assert ingest.table().count() == 199
+    parcels("harbour", 120, 80, 45)
+    assert loaded() == {"harbour": 245}
+    parcels("airport", 900)
+    parcels("station", 30, 31)
+    assert loaded() == loaded() == {"harbour": 245, "airport": 900, "station": 61}
 
 
 def test_spend_profile_bands(spark):
-    # Made-up students and purchases: one buyer spends 1080 in two purchases, two spend 750 and 600.
+    # Made-up students: one just above the upper band's edge, one exactly on the lower edge, one with an unknown amount.
     students = spark.createDataFrame([
-        ("S1", None, 3.0, '{"first_name": "Ana", "last_name": "Lopez", "address": {"country": "Ecuador"}}'),
-        ("S2", None, 3.0, '{"first_name": "Luis", "last_name": "Paz", "address": {"country": "perú"}}'),
-        ("S3", None, 3.0, '{"first_name": "Sol", "last_name": "Rey"}'),
+        ("S1", None, 2.2, '{"first_name": "Irma", "last_name": "Vega", "address": {"country": "Chile"}}'),
+        ("S2", None, 3.9, '{"first_name": "Teo", "last_name": "Mora", "address": {"country": "perú"}}'),
+        ("S3", None, 1.0, '{"first_name": "Uma", "last_name": "Gil"}'),
     ], "student_id string, email string, gpa double, profile string")
     enrollments = spark.createDataFrame([
-        ("e1", 1704067200, "S1", 1, 600.0, None), ("e2", 1706745600, "S1", 1, 480.0, None),
-        ("e3", 1717200000, "S2", 1, 750.0, None), ("e4", 1672531200, "S3", 1, 600.0, None),
-        ("e5", 1672531200, "S3", 1, None, None),
+        ("e1", 1703635200, "S1", 1, 1999.99, None), ("e2", 1714867200, "S1", 2, 1000.02, None),
+        ("e3", 1725926400, "S2", 1, 640.4, None), ("e4", 1725926400, "S2", 1, 359.6, None),
+        ("e5", 1690000000, "S3", 1, 12.5, None), ("e6", 1690000000, "S3", 1, None, None),
     ], school.ENROLLMENT_SCHEMA)
     got = {r["clienteID"]: r for r in school.customer_spend_profile(students, enrollments).collect()}
-    assert (got["S1"]["total_gasto"], got["S1"]["nivel_gasto"]) == (1080.0, "Medio")
-    assert (got["S2"]["nivel_gasto"], got["S3"]["nivel_gasto"]) == ("Bajo", "Bajo")
-    assert got["S1"]["nombre"] == "Ana Lopez" and got["S2"]["pais"] == "PERÚ" and got["S3"]["pais"] is None
-    assert got["S1"]["antiguedad_dias"] == 366 and got["S1"]["categoria_cliente"] == "Frecuente"
+    assert [(got[s]["total_gasto"], got[s]["nivel_gasto"]) for s in ("S1", "S2", "S3")] == [
+        (3000.01, "Alto"), (1000.0, "Medio"), (12.5, "Bajo")]
+    assert got["S1"]["nombre"] == "Irma Vega" and got["S2"]["pais"] == "PERÚ" and got["S3"]["pais"] is None
+    assert got["S1"]["antiguedad_dias"] == 371 and got["S1"]["categoria_cliente"] == "Frecuente"
     assert got["S2"]["categoria_cliente"] == "Nuevo"
 
 
 def test_customer_pipeline_runs_file_by_file(spark):
     landing = tempfile.mkdtemp(prefix="strata-customers-")
-    lake = Lakehouse.create(spark, "golden-customers")
-    pipeline = customers.CustomerPipeline(spark, lake, landing)
+    pipeline = customers.CustomerPipeline(spark, Lakehouse.create(spark, "golden-customers"), landing)
 
-    def land(name, events):
-        # Made-up change events; DELETE lines carry only key, operation and time.
+    def land(name, *events):
+        # Made-up change events; those that delete carry only key, operation and time.
         with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
-            for e in events:
-                f.write(json.dumps({k: v for k, v in e.items() if v is not None}) + "\n")
+            for key, operation, time, city in events:
+                payload = {"name": f"Shop {key}", "email": f"{key}@shops.org", "address": "Quay 4", "city": city, "state": "W",
+                           "zip_code": "9011"} if city else {}
+                f.write(json.dumps({"customer_id": key, "operation": operation, "timestamp": float(time), **payload}) + "\n")
 
-    def event(k, op, ts, city="Quito"):
-        payload = None if op == "DELETE" else f"n{k}"
-        return {"customer_id": f"C{k}", "name": payload, "email": payload and f"n{k}@mail.com",
-                "address": payload and "Av 1", "city": payload and city, "state": payload and "P",
-                "zip_code": payload and "170", "operation": op, "timestamp": float(ts)}
+    def cities():
+        return {r["customer_id"]: r["city"] for r in pipeline.run().collect()}
 
-    land("c-00.json", [event(k, "INSERT", 100 + k) for k in range(1, 21)])
-    assert pipeline.run().count() == 20
-    land("c-01.json", [event(k, "UPDATE", 200 + k, "Loja") for k in (1, 5, 10, 15, 20)]
-         + [event(k, "DELETE", 300 + k) for k in (3, 7)] + [event(3, "UPDATE", 150, "late")])
-    summary = pipeline.run()
-    assert summary.count() == 18
-    assert summary.filter(F.col("city") == "Loja").count() == 5
-    assert pipeline.run().count() == 18
+    land("monday.json", ("kiosk", "INSERT", 10, "Bergen"), ("bakery", "INSERT", 11, "Turku"), ("florist", "INSERT", 12, "Turku"))
+    assert cities() == {"kiosk": "Bergen", "bakery": "Turku", "florist": "Turku"}
+    # The florist's move is older than its closing, though it arrives later.
+    land("tuesday.json", ("florist", "DELETE", 30, None), ("bakery", "UPDATE", 31, "Aarhus"), ("tailor", "INSERT", 32, "Riga"))
+    land("wednesday.json", ("florist", "UPDATE", 20, "Riga"))
+    assert cities() == cities() == {"kiosk": "Bergen", "bakery": "Aarhus", "tailor": "Riga"}
 
 
 def test_order_pipeline_end_to_end(spark):
@@ -124,10 +114,10 @@ def test_order_pipeline_end_to_end(spark):
 
 
 def test_spend_profile_can_count_only_large_purchases(spark):
-    # Made-up buyer with purchases of 600 and 480; only the first is above 500.
-    students = spark.createDataFrame([("S1", None, 3.0, '{"first_name": "Ana", "last_name": "Lopez"}')],
+    # A made-up buyer of a large and a small course.
+    students = spark.createDataFrame([("S8", None, 2.5, '{"first_name": "Noa", "last_name": "Rius"}')],
                                      "student_id string, email string, gpa double, profile string")
-    enrollments = spark.createDataFrame([("e1", 1704067200, "S1", 1, 600.0, None),
-                                         ("e2", 1706745600, "S1", 1, 480.0, None)], school.ENROLLMENT_SCHEMA)
-    assert school.customer_spend_profile(students, enrollments).first()["total_gasto"] == 1080.0
-    assert school.customer_spend_profile(students, enrollments, min_purchase=500).first()["total_gasto"] == 600.0
+    enrollments = spark.createDataFrame([("e1", 1709500000, "S8", 1, 75.25, None), ("e2", 1709600000, "S8", 1, 820.5, None)],
+                                        school.ENROLLMENT_SCHEMA)
+    assert school.customer_spend_profile(students, enrollments).first()["total_gasto"] == 895.75
+    assert school.customer_spend_profile(students, enrollments, min_purchase=100).first()["total_gasto"] == 820.5

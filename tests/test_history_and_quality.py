@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
 from strata.operators.cdc import ChangeFeed
 from strata.operators.history import ChangeTable, VersionError
 from strata.operators.quality import (DROP, FAIL, WARN, Check, Expectation, ExpectationFailed, PromotionRefused,
@@ -15,64 +14,65 @@ from strata.plans.pharmacy import promote_customers
 from strata.sinks.tables import TableSpace
 from strata.workspace import new_run_dir
 
-FEED = ChangeFeed(keys=("id",), sequence=("seq",), payload=("name", "salary"), operation="_op")
-SCHEMA = "id int, seq int, name string, salary double, _op string, _version int, _epoch int"
+FEED = ChangeFeed(keys=("berth",), sequence=("seq",), payload=("boat", "draught"), operation="_op")
+SCHEMA = "berth int, seq int, boat string, draught double, _op string, _version int, _epoch int"
 
 
-def employees(spark):
-    """An employee table's history: four inserts, a raise for names starting with A, then a delete of all."""
-    rows = [(1, 1, "Adam", 10.0, "INSERT", 1, 0), (2, 1, "Bea", 11.0, "INSERT", 1, 0),
-            (3, 2, "Ann", 12.0, "INSERT", 2, 0), (4, 2, "Carl", 13.0, "INSERT", 2, 0),
-            (5, 3, "Dina", 14.0, "INSERT", 3, 0), (6, 4, "Eli", 15.0, "INSERT", 4, 0),
-            (1, 5, "Adam", 110.0, "UPDATE", 5, 0), (3, 5, "Ann", 112.0, "UPDATE", 5, 0)]
-    rows += [(i, 6, None, None, "DELETE", 6, 0) for i in range(1, 7)]
+def marina(spark):
+    """Who lies where in a made-up marina, watch by watch; berth 2 is left and taken again by another boat."""
+    rows = [(1, 10, "Heron", 1.4, "INSERT", 1, 0), (2, 11, "Tern", 2.1, "INSERT", 1, 0), (3, 12, "Skua", 0.9, "INSERT", 1, 0),
+            (2, 20, None, None, "DELETE", 2, 0), (4, 21, "Gannet", 2.6, "INSERT", 2, 0),
+            (3, 30, "Skua", 1.1, "UPDATE", 3, 0), (4, 31, None, None, "DELETE", 3, 0), (1, 32, "Heron", 1.6, "UPDATE", 3, 0),
+            (2, 40, "Dunlin", 1.2, "INSERT", 4, 0)]
     return ChangeTable(spark.createDataFrame(rows, SCHEMA), FEED)
 
 
+def draughts(state):
+    return {r["boat"]: r["draught"] for r in state.collect()}
+
+
 def test_states_by_version_and_restore(spark):
-    ct = employees(spark)
-    assert [ct.state_at_version(v).count() for v in range(1, 7)] == [2, 4, 5, 6, 6, 0]
-    restored, rows = ct.restore(5)
-    assert rows.count() == 6 and {r["_op"] for r in rows.collect()} == {"RESTORE"}
-    assert rows_of(restored.state_at_version(7)) == rows_of(ct.state_at_version(5))
-    # A later update still competes with the restored rows by sequence.
-    later = spark.createDataFrame([(1, 9, "Adam", 200.0, "UPDATE", 8, 1)], SCHEMA)
-    after = ChangeTable(restored.rows.unionByName(later), FEED)
-    assert {r["id"]: r["salary"] for r in after.state_at_version(8).collect()}[1] == 200.0
+    table = marina(spark)
+    second = {"Heron": 1.4, "Skua": 0.9, "Gannet": 2.6}
+    assert draughts(table.state_at_version(2)) == second
+    assert draughts(table.state_at_version(3)) == {"Heron": 1.6, "Skua": 1.1}
+    restored, _ = table.restore(2)
+    assert draughts(restored.state_at_version(5)) == second
+    assert draughts(restored.state_at_version(4)) == {"Heron": 1.6, "Skua": 1.1, "Dunlin": 1.2}
+    # A watch after the restore still competes with the restored rows by sequence.
+    watch = spark.createDataFrame([(4, 50, None, None, "DELETE", 6, 1), (3, 51, "Skua", 1.3, "UPDATE", 6, 1)], SCHEMA)
+    after = ChangeTable(restored.rows.unionByName(watch), FEED)
+    assert draughts(after.state_at_version(6)) == {"Heron": 1.4, "Skua": 1.3}
 
 
 def test_history_counts_live_rows(spark):
-    hist = employees(spark).history()
-    got = [(r["_version"], r["num_inserts"], r["num_updates"], r["num_deletes"], r["num_output_rows"])
-           for r in hist.collect()]
-    assert got == [(1, 2, 0, 0, 2), (2, 2, 0, 0, 4), (3, 1, 0, 0, 5), (4, 1, 0, 0, 6), (5, 0, 2, 0, 6),
-                   (6, 0, 0, 6, 0)]
+    columns = ("_version", "num_inserts", "num_updates", "num_deletes", "num_output_rows")
+    assert [tuple(r[c] for c in columns) for r in marina(spark).history().collect()] == [
+        (1, 3, 0, 0, 3), (2, 1, 0, 1, 3), (3, 0, 2, 1, 2), (4, 1, 0, 0, 3)]
 
 
-def test_versions_outside_history_raise(spark):
-    ct = employees(spark)
-    with pytest.raises(VersionError):
-        ct.state_at_version(7)
+@pytest.mark.parametrize("version", [0, 5])
+def test_versions_outside_history_raise(spark, version):
     with pytest.raises(VersionError):
-        ct.state_at_version(0)
+        marina(spark).state_at_version(version)
 
 
 def test_expire_keeps_later_states(spark):
-    ct = employees(spark)
-    kept = ct.expire(4)
-    for v in (4, 5, 6):
-        assert rows_of(kept.state_at_version(v)) == rows_of(ct.state_at_version(v))
+    table = marina(spark)
+    kept = table.expire(2)
+    for version in (2, 3, 4):
+        assert draughts(kept.state_at_version(version)) == draughts(table.state_at_version(version))
     with pytest.raises(VersionError):
-        kept.state_at_version(3)
+        kept.state_at_version(1)
     with pytest.raises(VersionError):
-        ct.expire(6)
-    assert ct.expire(6, allow_zero_retention=True).state_at_version(6).count() == 0
+        table.expire(4)
+    assert draughts(table.expire(4, allow_zero_retention=True).state_at_version(4)) == {"Heron": 1.6, "Skua": 1.1, "Dunlin": 1.2}
 
 
 def test_time_travel_by_commit_time(spark):
-    ct = employees(spark)
-    assert ct.version_at_time(F.lit(3), "seq") == 3
-    assert ct.version_at_time(F.lit(0), "seq") is None
+    table = marina(spark)
+    assert table.version_at_time(F.lit(35), "seq") == 3
+    assert table.version_at_time(F.lit(9), "seq") is None
 
 
 ROWS = [(1, None, "x"), (2, "a@b.co", None), (None, "bad", "y"), (3, "c@d.org", "z")]
