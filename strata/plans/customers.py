@@ -21,7 +21,7 @@ from strata.operators.cdc import ChangeFeed, latest_events, merge_changes, scd1,
 from strata.operators.history import ChangeTable
 from strata.operators.quality import DROP, FAIL, WARN, Expectation, apply_expectations, expectation_counts
 from strata.sinks.tables import TableSpace
-from strata.streaming.hops import (compact_keyed_upserts, counts_to_rows, read_keyed_upserts,
+from strata.streaming.hops import (compact_keyed_upserts, read_keyed_upserts,
                                    read_touched_key_rebuild, run_checked_stream, run_keyed_upserts,
                                    run_touched_key_rebuild)
 from strata.streaming.ingest import BronzeIngest, append_table_stream, landing_stream
@@ -138,22 +138,21 @@ class CustomerCdcStream:
 
 
 class CustomerHistoryStream:
-    """Customer history (SCD type 2) kept current file by file.
+    """Customer history (SCD type 2) kept current as change files land.
 
-    Every applied file's checked events are logged; the history of each key
-    the file touched is recomputed from all of that key's logged events, so
+    A run takes all files that arrived since the last one.  Their checked
+    events are logged; the history of each key they touched is recomputed from all of that key's logged events, so
     a late event re-splits the intervals it falls into and replays change
     nothing.  Reading takes, per key, its most recent recomputation.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lakehouse, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, lake: Lakehouse, buckets: int = 64):
         self.spark = spark
         self.lake = lake
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets
 
     def run(self, landing_dir: str) -> None:
-        events = landing_stream(self.spark, landing_dir, FEED_FILE_SCHEMA, "json", "*.json",
-                                max_files_per_trigger=1)
+        events = landing_stream(self.spark, landing_dir, FEED_FILE_SCHEMA, "json", "*.json")
         run_touched_key_rebuild(clean_changes(events), ["customer_id"], customer_history,
                                 self.lake.path("silver/customer_events_log"),
                                 self.lake.path("silver/customer_history_parts"),
@@ -183,11 +182,10 @@ class CustomerPipeline:
 
     def run(self, run_id: str | None = None) -> DataFrame:
         self.bronze.run()
-        batches = run_checked_stream(stream_parquet_table(self.spark, self.bronze.table_path), change_rules(),
-                                     self.lake.path("silver/customers_clean"), self.lake.path("_checkpoints/silver"),
-                                     transform=with_sequence_time)
-        self.lake.save(counts_to_rows(self.spark, batches, run_id or uuid.uuid4().hex[:12], "customers_clean"),
-                       "metrics/expectations", mode="append")
+        run_checked_stream(stream_parquet_table(self.spark, self.bronze.table_path), change_rules(),
+                           self.lake.path("silver/customers_clean"), self.lake.path("_checkpoints/silver"),
+                           self.lake.path("metrics/expectations"), run_id or uuid.uuid4().hex[:12], "customers_clean",
+                           transform=with_sequence_time)
         self.state.apply(stream_parquet_table(self.spark, self.lake.path("silver/customers_clean")))
         current = self.space.replace("customers", self.state.current())
         return self.space.replace("customer_summary", customer_summary(current))
@@ -216,10 +214,9 @@ def run_customer_feed_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     feed = stream_parquet_table(spark, f"{source_dir.rstrip('/')}/customer_feed.parquet")
     append_table_stream(spark, feed, lake.path("bronze/customers"), lake.path("_checkpoints/bronze"))
     bronze = stream_parquet_table(spark, lake.path("bronze/customers"))
-    batches = run_checked_stream(bronze, change_rules(), lake.path("silver/customers_clean"),
-                                 lake.path("_checkpoints/silver"), transform=with_sequence_time)
-    lake.save(counts_to_rows(spark, batches, lake.root.rsplit("/", 1)[-1], "customers_clean"),
-              "metrics/expectations", mode="append")
+    run_checked_stream(bronze, change_rules(), lake.path("silver/customers_clean"), lake.path("_checkpoints/silver"),
+                       lake.path("metrics/expectations"), lake.root.rsplit("/", 1)[-1], "customers_clean",
+                       transform=with_sequence_time)
     cols = list(read_table(spark, source_dir, "customer_feed").drop("source_file").columns)
     return lake.load("silver/customers_clean").select(*cols, "processing_time", "source_file", "timestamp_datetime")
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.scalar import iso_timestamp, utc_date, utc_timestamp_literal
-from strata.operators.quality import FAIL, WARN, Expectation, expectation_counts
+from strata.operators.quality import FAIL, WARN, Expectation
 from strata.plans.customers import CUSTOMER_CDC_SCD1_SQL, clean_changes, current_customers
 from strata.sinks.tables import TableSpace
-from strata.streaming.hops import counts_to_rows, run_checked_stream, run_running_counts
+from strata.streaming.hops import run_checked_stream, run_running_counts
 from strata.streaming.ingest import BronzeIngest, append_table_stream
 from strata.streaming.sources import stream_parquet_table
 from strata.workspace import Lakehouse, read_table
@@ -96,11 +96,8 @@ class OrderPipeline:
     def refresh_silver(self, run_id: str | None = None) -> DataFrame:
         """Stream new bronze rows into silver; append this run's rule counts to the metrics table."""
         stream = parse_orders(stream_parquet_table(self.spark, self.bronze_path))
-        batches = run_checked_stream(stream, order_rules(), self.silver_path, self.lake.path("_checkpoints/silver"))
-        run_id = run_id or uuid.uuid4().hex[:12]
-        metrics = counts_to_rows(self.spark, batches, run_id, "orders_clean")
-        self.lake.save(metrics, "metrics/expectations", mode="append")
-        return self.lake.load("metrics/expectations").filter(F.col("run_id") == run_id)
+        return run_checked_stream(stream, order_rules(), self.silver_path, self.lake.path("_checkpoints/silver"),
+                                  self.lake.path("metrics/expectations"), run_id or uuid.uuid4().hex[:12], "orders_clean")
 
     def silver(self) -> DataFrame:
         return self.spark.read.parquet(self.silver_path)
@@ -168,11 +165,6 @@ def run_orders_per_customer_running(spark: SparkSession, source_dir: str) -> Dat
     return p.running_counts()
 
 
-def batch_quality_counts(bronze: DataFrame) -> DataFrame:
-    """Rule counts of parsed bronze orders in one aggregation (batch form)."""
-    return expectation_counts(parse_orders(bronze), order_rules())
-
-
 # ---------------------------------------------------------------------------
 # Order ids against the customer feed
 # ---------------------------------------------------------------------------

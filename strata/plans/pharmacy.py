@@ -10,8 +10,9 @@ Joins let Spark pick the strategy: products and stores are small and are
 broadcast once adaptive execution has measured them, while lines, headers
 and customers are joined by shuffle on their keys.  The walk-in customer
 and the best-selling product each carry a large share of the rows; grouped
-aggregations combine them on the map side.  Customers are deduplicated just
-before their joins, so there adaptive skew handling can't split the walk-in customer.
+aggregations combine them on the map side, and the joins with customers read
+these deduplicated from storage, so that adaptive execution can split the
+walk-in customer's rows.
 """
 
 from __future__ import annotations
@@ -72,6 +73,13 @@ def unique_customers(customers: DataFrame, columns=None) -> DataFrame:
     return one_per_key(_narrow(customers, columns, "customer_id"), ["customer_id"])
 
 
+def stored_customers(customers: DataFrame, columns=None) -> DataFrame:
+    """One row per customer, written out first: right after an aggregation, a join
+    could not split the rows of a customer who holds a large share of them."""
+    shared_root(customers.sparkSession)
+    return unique_customers(customers, columns).checkpoint()
+
+
 def silver_pharmacy_customers(customers: DataFrame) -> DataFrame:
     """One row per customer with a customer number; birth date typed as DATE."""
     return (unique_customers(customers)
@@ -145,9 +153,9 @@ def sales_fact(header: DataFrame, details: DataFrame, customers: DataFrame, prod
     h = current_headers(header, ["doc_code", "doc_type", "store_id", "customer_id", "doc_date"]).drop("_writetime")
     d = current_lines(details, ["doc_id", "product_id", "quantity", "unit_price", "discount_percent"]).drop(
         "_writetime")
-    c = unique_customers(customers, ["customer_name", "date_birthday", "email", "genero", "telephone"])
+    c = stored_customers(customers, ["customer_name", "date_birthday", "email", "genero", "telephone"])
     p = unique_products(products, ["product_name", "category"])
-    j = d.join(h, "doc_id").join(c, "customer_id").join(p, "product_id")
+    j = d.join(h.join(c, "customer_id"), "doc_id").join(p, "product_id")
     out = j.select("doc_id", "doc_code", "doc_type", "store_id", "customer_id", "doc_date", "detail_id",
                    "product_id", "quantity", "unit_price", "discount_percent",
                    gross_less_discount("quantity", "unit_price", "discount_percent").alias("total_mount"),
@@ -242,7 +250,7 @@ def top_products_by_category(sales: DataFrame, k: int = 3) -> DataFrame:
 def invoices_with_customer(header: DataFrame, customers: DataFrame) -> DataFrame:
     """Every current document with its customer's name and number, unknown customers kept."""
     h = current_headers(header, ["customer_id", "doc_total"]).drop("_writetime")
-    c = unique_customers(customers, ["customer_name", "customer_number"])
+    c = stored_customers(customers, ["customer_name", "customer_number"])
     return h.join(c, "customer_id", "left").select("doc_id", "customer_id", "doc_total", "customer_name",
                                                    "customer_number")
 
@@ -289,12 +297,10 @@ def category_sales(customers: DataFrame, header: DataFrame, details: DataFrame,
     customer of their current header, to validated customers and to
     products (NULL category included).
     """
-    valid = one_per_key(customer_quarantine_split(customers, as_of).filter(F.col("_valid"))
-                        .select("customer_id", "customer_name"), ["customer_id"])
+    valid = stored_customers(customer_quarantine_split(customers, as_of).filter(F.col("_valid")), ["customer_name"])
     lines = (current_lines(details, ["doc_id", "product_id", "quantity", "unit_price", "discount_percent"])
              .drop("_writetime")
-             .join(current_headers(header, ["customer_id"]).drop("_writetime"), "doc_id")
-             .join(valid, "customer_id")
+             .join(current_headers(header, ["customer_id"]).drop("_writetime").join(valid, "customer_id"), "doc_id")
              .join(unique_products(products, ["product_name", "category"]), "product_id")
              .withColumn("line_total", net_amount("quantity", "unit_price", "discount_percent")))
     return lines, lines.groupBy("category").agg(exact_sum("line_total").alias("total"))

@@ -15,28 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
-from strata.operators.quality import Expectation, ExpectationFailed, apply_expectations
-
-OBSERVATION = "expectations"
-
-
-def _observed(stream: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
-    aggs = []
-    for i, r in enumerate(rules):
-        aggs += [F.count_if(r.passed()).alias(f"p{i}"), F.count_if(~r.passed()).alias(f"f{i}")]
-    return stream.observe(OBSERVATION, *aggs)
+from strata.operators.quality import Expectation, ExpectationFailed, apply_expectations, expectation_counts
+from strata.workspace import path_exists
 
 
 def run_checked_stream(stream: DataFrame, rules: Sequence[Expectation], table_path: str, checkpoint: str,
-                       transform: Callable[[DataFrame], DataFrame] | None = None) -> list[dict]:
+                       metrics_path: str, run_id: str, dataset: str,
+                       transform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Stream rows through expectations into an append-only Parquet table.
 
-    Rule counts are observed on the input of each micro-batch, in the same
-    pass that writes it; drop rules filter, fail rules abort the micro-batch
-    (which is then not committed) and raise ``ExpectationFailed``.  Returns
-    one ``{rule: (passed, failed)}`` dict per micro-batch.
+    Drop rules filter; fail rules abort the micro-batch (which is then not
+    committed) and raise ``ExpectationFailed``.  A second query over the same
+    rows, with its own checkpoint, counts every rule and writes each
+    micro-batch's counts to a folder of ``metrics_path`` named by its batch id.
+    A replay overwrites that folder, and a run that stopped before counting is
+    caught up by the next one, so no count is lost or added twice.  Returns
+    this run's counts per rule.
     """
-    checked = apply_expectations(_observed(stream, rules), rules)
+    checked = apply_expectations(stream, rules)
     if transform is not None:
         checked = transform(checked)
     q = (checked.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -47,25 +43,21 @@ def run_checked_stream(stream: DataFrame, rules: Sequence[Expectation], table_pa
         if "expectation '" in str(e):
             raise ExpectationFailed(str(e).split("\n")[0]) from e
         raise
-    out = []
-    for p in q.recentProgress:
-        m = (p.get("observedMetrics") or {}).get(OBSERVATION)
-        if m is not None and p.get("numInputRows", 0) > 0:
-            out.append({r.name: (int(m[f"p{i}"]), int(m[f"f{i}"])) for i, r in enumerate(rules)})
-    return out
-
-
-def counts_to_rows(spark: SparkSession, batches: list[dict], run_id: str, dataset: str) -> DataFrame:
-    """Per-rule totals of one run as a small DataFrame, ready to append to a metrics table."""
-    totals: dict[str, list[int]] = {}
-    for b in batches:
-        for rule, (p, f) in b.items():
-            t = totals.setdefault(rule, [0, 0])
-            t[0] += p
-            t[1] += f
-    rows = [(run_id, dataset, rule, p, f) for rule, (p, f) in totals.items()]
-    return spark.createDataFrame(rows, "run_id string, dataset string, rule string, passed_records bigint, "
-                                       "failed_records bigint")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        (expectation_counts(batch, rules)
+         .select(F.lit(run_id).alias("run_id"), F.lit(dataset).alias("dataset"), "rule", "passed_records", "failed_records")
+         .write.mode("overwrite").parquet(f"{metrics_path}/batch={dataset}-{batch_id:08d}"))
+
+    (stream.writeStream.option("checkpointLocation", f"{checkpoint}_counts").foreachBatch(count)
+     .trigger(availableNow=True).start().awaitTermination())
+    return read_rule_counts(stream.sparkSession, metrics_path).filter(F.col("run_id") == run_id)
+
+
+def read_rule_counts(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """Passed and failed records per run, dataset and rule, summed over micro-batches."""
+    return spark.read.parquet(metrics_path).groupBy("run_id", "dataset", "rule").agg(
+        F.sum("passed_records").alias("passed_records"), F.sum("failed_records").alias("failed_records"))
 
 
 def run_running_counts(stream: DataFrame, keys: Sequence[str], count_name: str, table_root: str,
@@ -162,6 +154,13 @@ def compact_keyed_upserts(spark: SparkSession, table_root: str, keys: Sequence[s
          .write.mode("overwrite").parquet(f"{table_root}_snapshots/upto={upto:08d}"))
 
 
+def _remembered_buckets(spark: SparkSession, location: str, buckets: int) -> int:
+    """The bucket count an event log was started with; ``buckets``, then stored, for a new log."""
+    if not path_exists(spark, location):
+        spark.createDataFrame([(str(buckets),)], "buckets string").coalesce(1).write.text(location)
+    return int(spark.read.text(location).first()[0])
+
+
 def run_touched_key_rebuild(stream: DataFrame, keys: Sequence[str], rebuild: Callable[[DataFrame], DataFrame],
                             events_root: str, output_root: str, checkpoint: str, buckets: int = 64) -> None:
     """Keep a per-key result (such as a key's version history) current as events stream in.
@@ -171,9 +170,11 @@ def run_touched_key_rebuild(stream: DataFrame, keys: Sequence[str], rebuild: Cal
     events of the keys it touched — read from the touched buckets only — and
     writes those keys' complete result to a folder named by the batch id.
     Late events therefore re-split whatever they affect, and a replayed batch
-    rewrites its own folders with the same rows.
+    rewrites its own folders with the same rows.  ``buckets`` holds for a new
+    log only: the count is stored beside the log, and later runs keep to it.
     """
     keys = list(keys)
+    buckets = _remembered_buckets(stream.sparkSession, f"{events_root}_buckets", buckets)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
     def write(df: DataFrame, batch_id: int) -> None:

@@ -12,30 +12,46 @@ partly written batch.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from strata.functions.json import fields_of_members, members, rescued_from_members
+from strata.workspace import path_exists
 
 
 class ResetRefused(RuntimeError):
     """Raised when a full reset of a protected bronze table is requested."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+class _CommittedRows(StreamingQueryListener):
+    """Input rows per committed micro-batch of one query, however many there are."""
+
+    def __init__(self):
+        self.batches: dict[str, dict[int, int]] = {}
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        self.batches.setdefault(str(event.runId), {})
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        self.batches.setdefault(str(progress.runId), {})[progress.batchId] = progress.numInputRows
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
 
 
 def remembered_schema(spark: SparkSession, landing_dir: str, schema_location: str, fmt: str = "json",
                       file_glob: str | None = None) -> StructType:
     """The schema saved at ``schema_location``; inferred from the landed files
     and saved there on first use, so later runs read new files the same way."""
-    if _exists(spark, schema_location):
+    if path_exists(spark, schema_location):
         text = spark.read.text(schema_location).first()[0]
         return StructType.fromJson(json.loads(text))
     reader = spark.read.format(fmt)
@@ -94,13 +110,22 @@ def run_to_table(stream: DataFrame, table_path: str, checkpoint: str, query_name
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
-    q = writer.start(table_path)
-    if every:
-        q.awaitTermination(run_seconds or 0)
-        q.stop()
-    else:
-        q.awaitTermination()
-    return sum(p.get("numInputRows", 0) for p in q.recentProgress)
+    # A query remembers its last progress reports only, so all are counted as they come.
+    rows, streams = _CommittedRows(), stream.sparkSession.streams
+    streams.addListener(rows)
+    try:
+        q = writer.start(table_path)
+        if every:
+            q.awaitTermination(run_seconds or 0)
+            q.stop()
+        else:
+            q.awaitTermination()
+        # Reports arrive in order: the one on the query's end is the last.
+        if not rows.ended[str(q.runId)].wait(60):
+            raise TimeoutError(f"no report on the end of the query that writes {table_path}")
+        return sum(rows.batches[str(q.runId)].values())
+    finally:
+        streams.removeListener(rows)
 
 
 class BronzeIngest:
@@ -109,13 +134,14 @@ class BronzeIngest:
     Rows get ``processing_time`` (the job's clock at load) and, for file
     sources, ``source_file``.  The schema is declared, or inferred once and
     remembered under the checkpoint.  With ``rescue`` what does not fit the
-    schema is kept in ``_rescued_data``.  A full reset is refused unless the
+    schema is kept in ``_rescued_data``; that is the default for JSON lines with a
+    remembered schema, so that members which first appear in a later file stay.  A full reset is refused unless the
     table was created with ``reset_allowed``.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                  fmt: str = "json", schema: StructType | None = None, file_glob: str | None = None,
-                 reset_allowed: bool = False, max_files_per_trigger: int | None = None, rescue: bool = False):
+                 reset_allowed: bool = False, max_files_per_trigger: int | None = None, rescue: bool | None = None):
         self.spark = spark
         self.landing_dir = landing_dir
         self.table_path = table_path
@@ -125,7 +151,7 @@ class BronzeIngest:
         self.file_glob = file_glob
         self.reset_allowed = reset_allowed
         self.max_files_per_trigger = max_files_per_trigger
-        self.rescue = rescue
+        self.rescue = schema is None and fmt == "json" if rescue is None else rescue
 
     def schema(self) -> StructType:
         if self.declared is not None:

@@ -13,12 +13,14 @@ from pyspark.sql import types as T
 
 from conftest import rows_of
 from strata.operators.layout import compacted, file_stats, range_overlap, zordered
+from strata.operators.quality import DROP, Expectation
 from strata.operators.reshape import approx_profile, numeric_profile, pivot_sum, text_column_profile, unpivot
 from strata.functions.sql_functions import register_delay_functions, register_python_delay_level
 from strata.sinks.tables import SchemaMismatchError, TableSpace, publish_temp_view
 from strata.sources.files import read_auto, read_binary, read_csv, read_json_array, with_file_lineage
 from strata.sources.jdbc import JdbcSource, hex_prefix_predicates, register_jdbc_catalog
-from strata.streaming.hops import compact_keyed_upserts, read_keyed_upserts, run_keyed_upserts, run_running_counts
+from strata.streaming.hops import (compact_keyed_upserts, read_keyed_upserts, read_touched_key_rebuild, run_checked_stream,
+                                   run_keyed_upserts, run_running_counts, run_touched_key_rebuild)
 from strata.streaming.ingest import BronzeIngest, ResetRefused, run_to_table
 from strata.workspace import Lakehouse, new_run_dir
 
@@ -262,3 +264,44 @@ def test_jdbc_read_by_predicates_covers_every_row_once(spark):
     back = db.read("nums", predicates=parts)
     assert back.rdd.getNumPartitions() == 3 and rows_of(back) == rows_of(df)
     assert len(hex_prefix_predicates("doc_id")) == 17
+
+
+def test_every_micro_batch_is_counted(spark, folder):
+    """More micro-batches than a query remembers progress reports of."""
+    lake = Lakehouse.create(spark, "counts-test")
+    for i in range(5):
+        spark.createDataFrame([(i,), (-i,)], "v int").coalesce(1).write.parquet(f"{folder}/src/{i}")
+    stream = spark.readStream.schema("v int").option("maxFilesPerTrigger", 1).parquet(f"{folder}/src/*")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        assert run_to_table(stream, lake.path("t"), lake.path("_c")) == 10
+        rules = [Expectation("positive", F.col("v") > 0, DROP)]
+        where = lake.path("silver"), lake.path("_silver"), lake.path("metrics")
+        (row,) = run_checked_stream(stream, rules, *where, "first", "numbers").collect()
+        assert (row["passed_records"], row["failed_records"]) == (4, 6)
+        assert run_checked_stream(stream, rules, *where, "second", "numbers").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+def test_event_log_keeps_its_bucket_count(spark, folder):
+    lake = Lakehouse.create(spark, "buckets-test")
+    stream = spark.readStream.schema("k int, v int").parquet(f"{folder}/src/*")
+    for turn, buckets in enumerate((4, 7)):
+        spark.createDataFrame([(k, turn) for k in range(20)], "k int, v int").write.parquet(f"{folder}/src/{turn}")
+        run_touched_key_rebuild(stream, ["k"], lambda rows: rows.groupBy("k").agg(F.count("*").alias("n")),
+                                lake.path("log"), lake.path("parts"), lake.path("_c"), buckets)
+    assert {r["n"] for r in read_touched_key_rebuild(spark, lake.path("parts"), ["k"]).collect()} == {2}
+
+
+def test_members_that_first_appear_later_are_kept(spark, folder):
+    landing = f"{folder}/later"
+    os.makedirs(landing)
+    lake = Lakehouse.create(spark, "later-test")
+    ingest = BronzeIngest(spark, landing, lake.path("bronze"), lake.path("_c"))
+    # Made-up lines: the second file has a new member and a number written as text.
+    for name, line in (("a", '{"id": 1, "v": "x"}'), ("b", '{"id": "2", "v": "y", "colour": "red"}')):
+        write(f"{landing}/{name}.json", line + "\n")
+        ingest.run()
+    rows = {r["v"]: r for r in ingest.table().collect()}
+    assert rows["x"]["id"] == 1 and json.loads(rows["y"]["_rescued_data"]) == {"id": "2", "colour": "red"}

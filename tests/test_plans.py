@@ -64,3 +64,22 @@ def test_bucketed_silver_tables_join_without_a_shuffle(spark, small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin [doc_id" in plan
     assert "Exchange hashpartitioning(doc_id" not in plan
+
+
+def test_a_hot_customer_is_split_in_the_sales_joins(spark, small):
+    header, lines, customers, products = (read_table(spark, small, name) for name in (
+        "invoice_header", "invoice_details", "pharmacy_customers", "products"))
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in low}
+    for key, value in low.items():
+        spark.conf.set(key, value)
+    try:
+        for sales in (pharmacy.sales_fact(header, lines, customers, products), pharmacy.invoices_with_customer(header, customers),
+                      pharmacy.category_sales(customers, header, lines, products)[0]):
+            sales.collect()
+            assert "SortMergeJoin(skew=true) [customer_id" in plan_of(sales)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
