@@ -308,8 +308,10 @@ def run_customer_change_history(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def run_expire_customer_history(spark: SparkSession, source_dir: str, horizon: int = 2) -> DataFrame:
+    """Write the change table without the states before ``horizon``, then delete the old files."""
     lake, ct = _versions(spark, source_dir, "expire_customer_history")
     kept = lake.save(ct.expire(horizon).rows, "history/customers_changes_expired")
+    lake.drop("history/customers_changes")
     return kept.select(*CURRENT_COLUMNS, "timestamp", "_op", "_version")
 
 

@@ -53,6 +53,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     @classmethod
     def create(cls, spark: SparkSession, job: str) -> "Lakehouse":
@@ -66,9 +67,20 @@ class Lakehouse:
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        existed = mode == "append" and self.exists(name)
         writer.parquet(self.path(name))
+        if not existed:
+            self._written.add(name)
         return self.load(name)
 
+    def drop(self, name: str) -> None:
+        """Delete a table that this object wrote itself; any other is refused."""
+        if name not in self._written:
+            raise ValueError(f"{name} was not written here and is not deleted")
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+        self._written.remove(name)
+
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

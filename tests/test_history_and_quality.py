@@ -12,7 +12,7 @@ from strata.operators.quality import (DROP, FAIL, WARN, Check, Expectation, Expe
                                       expectation_counts, gate_counts, split_checked, validate_checks)
 from strata.plans.pharmacy import promote_customers
 from strata.sinks.tables import TableSpace
-from strata.workspace import new_run_dir
+from strata.workspace import Lakehouse, new_run_dir
 
 FEED = ChangeFeed(keys=("berth",), sequence=("seq",), payload=("boat", "draught"), operation="_op")
 SCHEMA = "berth int, seq int, boat string, draught double, _op string, _version int, _epoch int"
@@ -45,6 +45,29 @@ def test_states_by_version_and_restore(spark):
     assert draughts(after.state_at_version(6)) == {"Heron": 1.4, "Skua": 1.3}
 
 
+def test_watches_are_appended_before_and_after_a_restore(spark):
+    watch = "berth int, seq int, boat string, draught double, action string"
+    # Berth 4 is taken again; the news on berth 1 is older than what is known.
+    table, rows = marina(spark).append(spark.createDataFrame(
+        [(4, 50, "Plover", 0.8, "INSERT"), (1, 5, "Wigeon", 9.9, "INSERT")], watch), "action")
+    assert {r["_version"] for r in rows.collect()} == {5}
+    assert draughts(table.state_at_version(5)) == {"Heron": 1.6, "Skua": 1.1, "Dunlin": 1.2, "Plover": 0.8}
+    restored, _ = table.restore(3)
+    # Berth 4 was emptied by the restore and is taken anew; berth 3 was not touched by it, so older news on it still loses.
+    later, _ = restored.append(spark.createDataFrame(
+        [(4, 60, "Curlew", 1.9, "INSERT"), (3, 13, "Wigeon", 9.9, "UPDATE")], watch), "action")
+    assert draughts(later.state_at_version(7)) == {"Heron": 1.6, "Skua": 1.1, "Curlew": 1.9}
+
+
+def test_only_tables_written_by_the_same_run_can_be_dropped(spark):
+    lake = Lakehouse.create(spark, "drop-test")
+    lake.save(spark.range(3), "old")
+    with pytest.raises(ValueError):
+        Lakehouse(spark, lake.root).drop("old")
+    lake.drop("old")
+    assert not lake.exists("old")
+
+
 def test_history_counts_live_rows(spark):
     columns = ("_version", "num_inserts", "num_updates", "num_deletes", "num_output_rows")
     assert [tuple(r[c] for c in columns) for r in marina(spark).history().collect()] == [
