@@ -4,6 +4,9 @@ As in building a suffix array, every position gets a rank for the bytes that fol
 ranks for twice the length come from pairs of ranks at a growing offset.  Only equality
 matters here, so a rank is the first position with the same bytes.  Positions whose bytes occur in one
 document only can't start a longer repeat and drop out in every round.
+
+Most positions never take part.  Copies of whole documents are found by their digests, and strings
+that could repeat by sampled marks, of which there are a twentieth as many as positions.
 """
 
 from __future__ import annotations
@@ -14,28 +17,67 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm.texts import slices, text_bytes
+from strata.llm.texts import mixed, slices, text_bytes
 from strata.workspace import Lakehouse, read_table
 
 #: Bytes that the first ranks stand for: two 64-bit numbers.
 _FIRST = 16
 
 
-def _first_ranks(length: int):
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second eight bytes of the ``_FIRST`` bytes at every position."""
+    words = np.ndarray((len(text) - 7,), "<i8", np.ascontiguousarray(text), strides=(1,))
+    return words[:-8], words[8:]
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of every ``width`` neighbouring values."""
+    size = 1
+    while 2 * size <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    rest = width - size
+    return np.minimum(values[:len(values) - rest], values[rest:])
+
+
+def _stretches(length: int):
+    """Strings of ``length`` bytes with a common mark: the lowest hash of the ``_FIRST`` bytes at any place inside.
+
+    Equal strings have equal marks, and neighbours mostly share one, so there is one row for some eighteen strings.
+    """
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch.column(1))
-            for i, j in slices(bounds, 1 << 18):
+            for i, j in slices(bounds, 1 << 20):
                 for k in range(i, j):
-                    n = int(bounds[k + 1] - bounds[k])
-                    if n < length:
+                    if bounds[k + 1] - bounds[k] < length:
                         continue
-                    text = np.ascontiguousarray(data[bounds[k]:bounds[k + 1]])
-                    words = np.ndarray((n - 7,), "<i8", text, strides=(1,))
-                    at = np.arange(n - _FIRST + 1)
+                    a, b = (w.view(np.uint64) for w in _pairs(data[bounds[k]:bounds[k + 1]]))
+                    marks = _lowest(mixed(mixed(a) + b), length - _FIRST + 1)
+                    at = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([batch.column(0)[k].as_py()] * len(at), pa.int64()), pa.array(at), pa.array(words[:len(at)]),
-                         pa.array(words[8:])], names=["id", "at", "a", "b"])
+                        [pa.array([batch.column(0)[k].as_py()] * len(at), pa.int64()), pa.array(at),
+                         pa.array(np.append(at[1:], len(marks))), pa.array(marks[at].view(np.int64))], names=["id", "at", "end", "mark"])
+
+    return stretches
+
+
+def _first_ranks(length: int):
+    """The first ``_FIRST`` bytes at every position that the strings of the given stretches cover."""
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, stretches in zip(*batch.columns):
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                if len(data) < length:
+                    continue
+                edges = np.zeros(len(data) + 1, np.int64)
+                for at, end in ((s["at"], s["end"]) for s in stretches.as_py()):
+                    edges[at] += 1
+                    edges[min(end + length - _FIRST, len(data))] -= 1
+                a, b = _pairs(data)
+                at = np.flatnonzero(np.cumsum(edges)[:len(a)] > 0)
+                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(at), pa.int64()), pa.array(at), pa.array(a[at]), pa.array(b[at])],
+                                                 names=["id", "at", "a", "b"])
 
     return positions
 
@@ -46,13 +88,13 @@ def _cutter(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, kept = [], []
-            for text, starts in zip(batch.column(1), batch.column(2)):
+            for text, starts, copied in zip(*batch.columns[1:]):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
                 at = np.array(starts.as_py() or [], np.int64)
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + length, -1)
-                covered = np.cumsum(edges)[:-1] > 0
+                covered = (np.cumsum(edges)[:-1] > 0) | (copied.as_py() is True and len(data) >= length)
                 changes = np.flatnonzero(np.diff(np.concatenate([[0], covered.astype(np.int8), [0]]))).reshape(-1, 2)
                 spans.append([{"start": int(a), "end": int(b)} for a, b in changes])
                 kept.append(data[~covered].tobytes())
@@ -71,8 +113,18 @@ def cut_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     """
     store = Lakehouse.create(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    ranked = texts.where("id IS NOT NULL").mapInArrow(_first_ranks(length), "id long, at long, a long, b long").select(
-        "id", "at", F.struct("a", "b").alias("pair"))
+    known = texts.where("id IS NOT NULL")
+    digests = known.select("id", F.sha2("text", 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = digests.join(firsts, "digest").groupBy("id").agg(F.bool_and(F.col("first") < F.col("id")).alias("copied")).where("copied")
+    copies = store.save(copies, "copies")
+
+    stretches = known.mapInArrow(_stretches(length), "id long, at long, end long, mark long")
+    shared = store.save(stretches.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("mark"), "marks")
+    likely = stretches.join(shared, "mark", "left_semi").join(copies, "id", "left_anti").groupBy("id").agg(
+        F.collect_list(F.struct("at", "end")).alias("stretches"))
+    ranked = known.join(likely, "id").select("id", "text", "stretches").mapInArrow(
+        _first_ranks(length), "id long, at long, a long, b long").select("id", "at", F.struct("a", "b").alias("pair"))
     reach, turn = _FIRST, 0
     while True:
         classes = ranked.groupBy("pair").agg(F.min(F.struct("id", "at")).alias("rank"), F.max("id").alias("last")).where("rank.id < last")
@@ -84,7 +136,8 @@ def cut_repeats(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
         ranked = ranked.join(ahead, ["id", "at"]).select("id", "at", F.struct("rank", "ahead").alias("pair"))
         reach += offset
     starts = ranked.where("rank.id < id").groupBy("id").agg(F.collect_set("at").alias("starts"))
-    return texts.join(starts, "id", "left").select("id", "text", "starts").mapInArrow(
+    found = starts.withColumn("copied", F.lit(False)).unionByName(copies, allowMissingColumns=True)
+    return texts.join(found, "id", "left").select("id", "text", "starts", "copied").mapInArrow(
         _cutter(length), "id long, spans array<struct<start: bigint, end: bigint>>, kept binary").withColumnRenamed("id", id_column)
 
 
