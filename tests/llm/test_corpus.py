@@ -124,6 +124,16 @@ def test_lines_licences_and_quality(spark):
     assert not kept[0] and all(kept[i] for i in range(1, 9))
 
 
+def test_lines_without_spaces_are_compared_whole(spark):
+    """The addresses and the Chinese text are made up for the test."""
+    rng = random.Random(5)
+    address = lambda: "https://" + "".join(rng.choices("abcdefghij/", k=60))
+    chinese = lambda: "今天天气非常晴朗" + "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(50))
+    first, second = address(), chinese()
+    docs = documents(spark, [first, address(), second, chinese(), first + "x", second + "了"])
+    assert {r["doc_id"]: r["removed_lines"] for r in repeated_lines(docs).collect()} == {4: [0], 5: [0]}
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
