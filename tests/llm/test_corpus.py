@@ -134,6 +134,15 @@ def test_lines_without_spaces_are_compared_whole(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in repeated_lines(docs).collect()} == {4: [0], 5: [0]}
 
 
+def test_all_lines_that_share_a_band_are_compared(spark):
+    """All lines share most of their text, so that unlike ones meet in many bands; every second one has a near copy."""
+    rng = random.Random(6)
+    shared = sentence(rng, 18)
+    lines = [f"{shared} {sentence(rng, 8)}" for _ in range(120)]
+    docs = spark.createDataFrame([(i, t, None, None, "x") for i, t in enumerate(lines + [f"{t} end" for t in lines[::2]])], SCHEMA)
+    assert {r["doc_id"]: r["removed_lines"] for r in repeated_lines(docs).collect()} == {i: [0] for i in range(120, 180)}
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
