@@ -41,6 +41,7 @@ SENTENCES = {
     "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-nc-sa-4": "licensed under cc by nc sa 4 0",
     "cc0-1": "cc0 1 0 universal",
+    "reserved": "all rights reserved",
 }
 
 #: Sequences of sentences and the SPDX identifier of the licence they make, in the order in which they are tried.
@@ -69,10 +70,11 @@ RULES = [
     (("cc-by-nc-4",), "CC-BY-NC-4.0"),
     (("cc-by-nc-sa-4",), "CC-BY-NC-SA-4.0"),
     (("cc0-1",), "CC0-1.0"),
+    (("reserved",), "LicenseRef-proprietary"),
 ]
 
 #: Every known sentence has one of these.
-_HINT = r"(?i)licen[cs]e|copyright|permission|redistribution|warranty|cc0"
+_HINT = r"(?i)licen[cs]e|copyright|permission|redistribution|warranty|cc0|reserved"
 
 
 def _lookup(pairs: dict[str, str]) -> Column:
@@ -83,6 +85,7 @@ def find_licenses(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     """Beside each id: ``sentences``, the known licence sentences of the whole text in order, and ``licenses``, the distinct
     licences that they make.
 
+    Reserved rights make a text proprietary only if it names no licence, since many licensed texts reserve them too.
     Sentences that no rule takes up are reported without a licence.  Null and empty texts have neither; repeated
     rows are reported one by one.
     """
@@ -94,7 +97,8 @@ def find_licenses(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     sequences = {"".join(f"{name} " for name in names_of): license for names_of, license in RULES}
     matched = F.regexp_extract_all(joined, F.lit(rf"(?<![^ ])({'|'.join(sequences)})"), 1)
     licenses = _lookup(sequences)
-    return found.withColumn("licenses", F.array_distinct(F.transform(matched, lambda s: licenses[s])))
+    found = found.withColumn("licenses", F.array_distinct(F.transform(matched, lambda s: licenses[s])))
+    return found.withColumn("licenses", F.when(F.size("licenses") > 1, F.array_remove("licenses", "LicenseRef-proprietary")).otherwise(F.col("licenses")))
 
 
 def run_license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,6 +143,11 @@ def test_all_lines_that_share_a_band_are_compared(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in repeated_lines(docs).collect()} == {i: [0] for i in range(120, 180)}
 
 
+def test_reserved_rights_are_proprietary_without_a_licence(spark):
+    docs = documents(spark, ["(c) A. All rights\nreserved.", "All rights reserved. Released under the MIT License."])
+    assert {r["doc_id"]: r["licenses"] for r in find_licenses(docs).collect() if r["licenses"]} == {0: ["LicenseRef-proprietary"], 1: ["MIT"]}
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
