@@ -73,7 +73,7 @@ def boilerplate_words(docs: DataFrame, *, id_column: str, text_column: str, host
 
 
 def quality_verdicts(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-                     min_words: int = 50, max_repeat_percent: int = 50, max_documents: int = 100, max_share: float = 0.05,
+                     min_words: int = 50, max_repeat_percent: int = 50, max_documents: int = 3, max_share: float = 0.05,
                      max_lost_percent: int = 60) -> DataFrame:
     """Measures of each document, ``base_failed``, ``lost_words`` and ``kept``, beside its id.
 
