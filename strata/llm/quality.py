@@ -53,7 +53,8 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 def boilerplate_words(docs: DataFrame, *, id_column: str, text_column: str, host_column: str, max_documents: int,
                       max_share: float) -> DataFrame:
-    """``id``, ``text_hash`` and ``lost_words``: words of each document in lines that too many documents of its host have.
+    """``id``, ``text_hash``, ``boilerplate_lines`` and ``lost_words``: numbers, from 0, of the lines of each document that too
+    many documents of its host have, and the words in them.
 
     Lines are compared by their words in lower case with every digit as 0.  Documents
     without such a line are left out.
@@ -62,25 +63,27 @@ def boilerplate_words(docs: DataFrame, *, id_column: str, text_column: str, host
     rows = docs.where(text.isNotNull()).select(
         F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(host_column).alias("host"), text.alias("text"))
     normal = F.regexp_replace(F.lower("line"), "[0-9]", "0")
-    lines = rows.select("id", "text_hash", "host", F.explode(F.split("text", "\n")).alias("line")).select(
-        "id", "text_hash", F.xxhash64("host", F.array_join(_words(normal), " ")).alias("line"),
+    lines = rows.select("id", "text_hash", "host", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
+        "id", "text_hash", "line_no", F.xxhash64("host", F.array_join(_words(normal), " ")).alias("line"),
         F.size(_words(F.col("line"))).alias("words"), F.xxhash64("host").alias("host")).where("words > 0")
-    counted = lines.groupBy("id", "text_hash", "host", "line").agg(F.sum("words").alias("words"))
+    counted = lines.groupBy("id", "text_hash", "host", "line").agg(F.collect_set(F.struct("line_no", "words")).alias("places"))
     limits = rows.groupBy(F.xxhash64("host").alias("host")).agg(
         F.greatest(F.lit(max_documents), F.count("*") * max_share).alias("most"))
     frequent = counted.groupBy("host", "line").agg(F.count("*").alias("n")).join(limits, "host").where("n > most").select("line")
-    return counted.join(frequent, "line").groupBy("id", "text_hash").agg(F.sum("words").alias("lost_words"))
+    found = counted.join(frequent, "line").groupBy("id", "text_hash").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
+    return found.select("id", "text_hash", F.col("places.line_no").alias("boilerplate_lines"),
+                        F.aggregate("places", F.lit(0).cast("long"), lambda total, place: total + place["words"]).alias("lost_words"))
 
 
 def quality_verdicts(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
                      min_words: int = 50, max_repeat_percent: int = 50, max_documents: int = 3, max_share: float = 0.05,
                      max_lost_percent: int = 60) -> DataFrame:
-    """Measures of each document, ``base_failed``, ``lost_words`` and ``kept``, beside its id.
+    """Measures of each document, ``base_failed``, ``boilerplate_lines``, ``lost_words`` and ``kept``, beside its id.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` of
     them in repeated windows.  A line is boilerplate if more than ``max_documents`` documents of its
-    host have it, and more than ``max_share`` of them.  ``lost_words`` counts a document's words in such
-    lines.  It is kept if it passes the base rules, loses at most ``max_lost_percent`` of
+    host have it, and more than ``max_share`` of them.  ``boilerplate_lines`` has the numbers of
+    such lines, which ``strata.llm.lines.without_lines`` takes out, and ``lost_words`` counts the words in them.  It is kept if it passes the base rules, loses at most ``max_lost_percent`` of
     its words, and at least ``min_words`` remain.
 
     Null and empty texts fail.  Documents without a host count as one host.  Rows that repeat an id and text count as
@@ -94,7 +97,8 @@ def quality_verdicts(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     remain = F.col("n_words") - F.col("lost_words")
     return measured.join(lost.withColumnRenamed("id", "lost_id").withColumnRenamed("text_hash", "lost_hash"),
                          F.col("id").eqNullSafe(F.col("lost_id")) & (F.col("text_hash") == F.col("lost_hash")), "left").withColumns(
-        {"lost_words": F.coalesce("lost_words", F.lit(0).cast("long")), "base_failed": failed}).withColumn(
+        {"boilerplate_lines": F.coalesce("boilerplate_lines", F.array().cast("array<int>")),
+         "lost_words": F.coalesce("lost_words", F.lit(0).cast("long")), "base_failed": failed}).withColumn(
         "kept", ~F.col("base_failed") & (remain >= min_words) & (100 * F.col("lost_words") <= max_lost_percent * F.col("n_words"))).drop(
         "text_hash", "lost_id", "lost_hash").withColumnRenamed("id", id_column)
 

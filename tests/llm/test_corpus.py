@@ -122,7 +122,8 @@ def test_lines_licences_and_quality(spark):
     common = spark.createDataFrame([(i, f"{other}\n{sentence(rng, 55)}" if i else other, None, "h", "x") for i in range(9)], SCHEMA)
     kept = {r["doc_id"]: r["kept"] for r in quality_verdicts(common, max_documents=5).collect()}
     assert not kept[0] and all(kept[i] for i in range(1, 9))
-    assert all(r["kept"] == (r["doc_id"] > 0) for r in quality_verdicts(common).collect())
+    found = quality_verdicts(common.union(common)).collect()
+    assert all(r["boilerplate_lines"] == [0] and r["lost_words"] == 60 and r["kept"] == (r["doc_id"] > 0) for r in found)
 
 
 def test_lines_without_spaces_are_compared_whole(spark):
