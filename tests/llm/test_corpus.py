@@ -115,7 +115,7 @@ def test_lines_licences_and_quality(spark):
     line, other = sentence(rng, 20), sentence(rng, 60)
     near = line + " end"
     docs = documents(spark, [f"{line}\nshort", f"short\n{near}\n{other}", "Released under the\nMIT License."])
-    assert {r["doc_id"]: r["removed_lines"] for r in repeated_lines(docs).collect()} == {1: [1]}
+    assert {r["doc_id"]: r["removed_lines"] for r in repeated_lines(docs).collect()} == {1: [0, 1]}
     assert {r["doc_id"]: r["licenses"] for r in find_licenses(docs).collect() if r["licenses"]} == {2: ["MIT"]}
     verdicts = {r["doc_id"]: r for r in quality_verdicts(docs).collect()}
     assert [i for i, r in verdicts.items() if r["kept"]] == [1] and len(verdicts) == 7
