@@ -123,6 +123,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, store: Lakehouse, k: in
     # Equal lengths are told apart by a hash, or they would all lie in one part.
     rows = store.save(rows.withColumn("length", length).repartitionByRange(parts, F.desc("length"), F.xxhash64("id"))
                       .withColumn("part", F.spark_partition_id()), "parts")
+    parts = (rows.agg(F.max("part")).first()[0] or 0) + 1
     asked = store.save(asked.select("id", "values", length.alias("length"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")), "blocks")
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
