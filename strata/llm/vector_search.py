@@ -122,8 +122,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, store: Lakehouse, k: in
     parts, blocks = -(-rows.count() // BLOCK_VECTORS) or 1, -(-asked.count() // BLOCK_VECTORS) or 1
     # Equal lengths are told apart by a hash, or they would all lie in one part.
     rows = store.save(rows.withColumn("length", length).repartitionByRange(parts, F.desc("length"), F.xxhash64("id"))
-                      .withColumn("part", F.spark_partition_id()), "parts")
-    parts = (rows.agg(F.max("part")).first()[0] or 0) + 1
+                      .withColumn("dealt", F.spark_partition_id()), "parts")
+    # Spark may deal rows to more partitions than asked for; neighbours then make one part.
+    dealt = (rows.agg(F.max("dealt")).first()[0] or 0) + 1
+    rows = rows.withColumn("part", F.expr(f"int(dealt * {min(parts, dealt)} div {dealt})"))
+    parts = min(parts, dealt)
     asked = store.save(asked.select("id", "values", length.alias("length"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")), "blocks")
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
