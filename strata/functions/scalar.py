@@ -88,6 +88,11 @@ def iso_timestamp(text: str | Column) -> Column:
     return F.when(t.rlike(shape), F.regexp_replace(zoned, " ", "T").try_cast("timestamp"))
 
 
+def distinct_values(values: str | Column) -> Column:
+    """An array without NULLs and repeats; the first of equal values keeps its place."""
+    return F.array_distinct(F.array_compact(_c(values)))
+
+
 def utc_timestamp_literal(text: str) -> Column:
     """A TIMESTAMP literal for wall-clock UTC text such as '2020-01-01 00:00:00'."""
     return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.scalar import CHANGE_FEED_EMAIL_PATTERN, epoch_to_whole_second, full_match
+from strata.functions.scalar import CHANGE_FEED_EMAIL_PATTERN, distinct_values, epoch_to_whole_second, full_match
 from strata.operators.cdc import ChangeFeed, latest_events, merge_changes, scd1, scd2
 from strata.operators.history import ChangeTable
 from strata.operators.quality import DROP, FAIL, WARN, Expectation, apply_expectations, expectation_counts
@@ -191,6 +191,48 @@ class CustomerPipeline:
         return self.space.replace("customer_summary", customer_summary(current))
 
 
+class CustomerVersions:
+    """The customers' change table in storage: every load or restore adds one version, and all stay readable."""
+
+    TABLE = "history/customers_changes"
+
+    def __init__(self, lake: Lakehouse):
+        self.lake = lake
+
+    def table(self) -> ChangeTable:
+        feed = ChangeFeed(FEED.keys, FEED.sequence, FEED.payload, "_op", extra=("source_file",))
+        return ChangeTable(self.lake.load(self.TABLE), feed)
+
+    def load(self, clean: DataFrame) -> None:
+        """Add one file's checked events as the next version."""
+        if self.lake.exists(self.TABLE):
+            _, rows = self.table().append(clean, FEED.operation)
+        else:
+            rows = change_table(clean).rows
+        self.lake.save(rows, self.TABLE, mode="append")
+
+    def restore(self, version: int) -> None:
+        """Bring the customers back to an earlier version; what came after it is undone for good."""
+        table, _ = self.table().restore(version)
+        self.lake.save(table.version_rows(self.table().last_version() + 1), self.TABLE, mode="append")
+
+    def current(self) -> DataFrame:
+        table = self.table()
+        return table.state_at_version(table.last_version()).select(*CURRENT_COLUMNS)
+
+
+def known_emails(clean: DataFrame, current: DataFrame) -> DataFrame:
+    """Every current customer's e-mail addresses in order of first use, each once.
+
+    Addresses are first reduced to one row each, so a customer with very many events has a short list to sort.
+    """
+    used = (clean.filter((F.col("operation") != "DELETE") & F.col("email").isNotNull())
+            .groupBy("customer_id", "email").agg(F.min("timestamp").alias("first_use")))
+    lists = used.join(current.select("customer_id"), "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("first_use", "email"))).alias("uses"))
+    return lists.select("customer_id", distinct_values(F.col("uses")["email"]).alias("emails"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the change-feed table
 # ---------------------------------------------------------------------------
@@ -301,6 +343,29 @@ def run_restore_customers_version(spark: SparkSession, source_dir: str, version:
     return rows.select(*CURRENT_COLUMNS, "_op", "_version")
 
 
+def run_customer_restore_then_load(spark: SparkSession, source_dir: str, restored: int = 1, after: int = 2) -> DataFrame:
+    """Load the change files one by one; after ``after`` of them, restore version ``restored`` and go on loading.
+
+    Returns the current customers, for whom the undone files never happened.
+    """
+    lake = Lakehouse.create(spark, "customer_restore_then_load")
+    clean = lake.save(_clean(spark, source_dir), "silver/customers_clean")
+    versions = CustomerVersions(lake)
+    # One name per landed file.
+    files = [r[0] for r in clean.select("source_file").distinct().orderBy("source_file").collect()]
+    for i, name in enumerate(files, 1):
+        versions.load(clean.filter(F.col("source_file") == name))
+        if i == after:
+            versions.restore(restored)
+    return versions.current()
+
+
+def run_customer_known_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = Lakehouse.create(spark, "customer_known_emails")
+    clean = lake.save(_clean(spark, source_dir), "silver/customers_clean")
+    return lake.save(known_emails(clean, current_customers(clean)), "gold/customer_emails")
+
+
 def run_customer_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
     _, ct = _versions(spark, source_dir, "customer_change_history")
     return ct.history("source_file").select("_version", "source_file", "num_inserts", "num_updates",
@@ -367,6 +432,13 @@ o AS (SELECT *, lead(timestamp_datetime) OVER (PARTITION BY customer_id
 SELECT customer_id, name, email, address, city, state, zip_code, timestamp_datetime AS __START_AT,
        nxt AS __END_AT, nxt IS NULL AS __CURRENT FROM o WHERE operation <> 'DELETE'"""
 
+CUSTOMER_KNOWN_EMAILS_SQL = f"""
+WITH {_CURRENT},
+uses AS (SELECT customer_id, email, min(timestamp) AS first_use FROM clean
+         WHERE operation <> 'DELETE' AND email IS NOT NULL GROUP BY customer_id, email)
+SELECT customer_id, list(email ORDER BY first_use, email) AS emails FROM uses SEMI JOIN cur USING (customer_id)
+GROUP BY customer_id"""
+
 DELETED_CUSTOMERS_ABSENT_SQL = f"""
 WITH {_CURRENT}
 SELECT DISTINCT customer_id FROM customer_feed WHERE operation = 'DELETE'
@@ -392,6 +464,14 @@ def _state_sql(upto: str) -> str:
       FROM vclean WHERE v <= {upto}) WHERE rn = 1 AND operation <> 'DELETE')"""
 
 
+CUSTOMER_RESTORE_THEN_LOAD_SQL = f"""
+WITH {_VERSIONED}
+SELECT customer_id, name, email, address, city, state, zip_code, timestamp_datetime FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+      ORDER BY timestamp_datetime DESC, timestamp DESC, (operation = 'DELETE') DESC,
+               name DESC NULLS LAST, email DESC NULLS LAST) AS rn FROM vclean WHERE v <> 2)
+WHERE rn = 1 AND operation <> 'DELETE'"""
+
 CUSTOMERS_AS_OF_VERSION_SQL = f"WITH {_VERSIONED} SELECT * FROM {_state_sql('2')}"
 
 CUSTOMERS_AS_OF_TIME_SQL = f"""

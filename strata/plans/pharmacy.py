@@ -453,6 +453,23 @@ def run_top_products_by_category(spark: SparkSession, source_dir: str) -> DataFr
     return top_products_by_category(_sales_rows(spark, source_dir))
 
 
+def purchase_activity(header: DataFrame, customers: DataFrame, as_of: str) -> DataFrame:
+    """Every customer with the number, amount and dates of their documents, and the days since the last one.
+
+    Documents are summed per customer before the join, which keeps customers without any.
+    """
+    bought = current_headers(header, ["customer_id", "doc_total", "doc_date"]).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("documents"), exact_sum("doc_total").alias("total_amount"),
+        F.min("doc_date").alias("first_purchase"), F.max("doc_date").alias("last_purchase"))
+    return bought.join(unique_customers(customers, ["customer_name"]), "customer_id", "right").select(
+        "customer_id", "customer_name", F.coalesce("documents", F.lit(0).cast("bigint")).alias("documents"), "total_amount",
+        "first_purchase", "last_purchase", F.date_diff(F.lit(as_of).cast("date"), F.to_date("last_purchase")).alias("days_since_last"))
+
+
+def run_customer_purchase_activity(spark: SparkSession, source_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    return purchase_activity(read_table(spark, source_dir, "invoice_header"), read_table(spark, source_dir, "pharmacy_customers"), as_of)
+
+
 def run_invoices_with_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _sources(spark, source_dir, ("invoice_header", "pharmacy_customers"))
     return invoices_with_customer(s["invoice_header"], s["pharmacy_customers"])
@@ -708,3 +725,11 @@ SELECT count(*) AS total_rows, count(*) - count(DISTINCT customer_id) AS duplica
     AND count(*) FILTER (WHERE telephone IS NULL) = 0 AS promoted
 FROM pharmacy_customers
 """
+
+CUSTOMER_PURCHASE_ACTIVITY_SQL = """
+WITH h AS (SELECT * FROM invoice_header QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY _writetime DESC) = 1),
+b AS (SELECT customer_id, count(*) AS documents, CAST(sum(CAST(doc_total AS DECIMAL(38,10))) AS DOUBLE) AS total_amount,
+             min(doc_date) AS first_purchase, max(doc_date) AS last_purchase FROM h GROUP BY customer_id)
+SELECT c.customer_id, c.customer_name, coalesce(documents, 0) AS documents, total_amount, first_purchase, last_purchase,
+       CAST(date_diff('day', CAST(last_purchase AS DATE), DATE '2025-01-01') AS INT) AS days_since_last
+FROM (SELECT DISTINCT customer_id, customer_name FROM pharmacy_customers) c LEFT JOIN b USING (customer_id)"""

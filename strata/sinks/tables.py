@@ -130,6 +130,42 @@ class TableSpace:
         self.spark.catalog.refreshTable(self.name(table))
         return self.table(table)
 
+    def reload(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace all rows, matched by name, while the table's column names and types stay.
+
+        A missing or extra column, or a value that doesn't fit its column's type, fails and leaves the table as it
+        was: rows are written elsewhere first, and the table is pointed at them when all are there.
+        """
+        schema = self.table(table).schema
+        if set(df.columns) != set(schema.names):
+            raise SchemaMismatchError(f"{self.name(table)} has the columns {schema.names}, the new rows {df.columns}")
+        location, fits = self._new_location(table), []
+        for f in schema.fields:
+            value = F.col(f"`{f.name}`")
+            cast = value.try_cast(f.dataType)
+            fits.append(F.when(value.isNotNull() & cast.isNull(), F.raise_error(F.concat(
+                F.lit(f"a value doesn't fit column {f.name}: "), value.cast("string")))).otherwise(cast).cast(f.dataType).alias(f.name))
+        df.select(*fits).write.parquet(location)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.table(table)
+
+    def is_external(self, table: str) -> bool:
+        return self.spark.catalog.getTable(self.name(table)).tableType == "EXTERNAL"
+
+    def attach(self, table: str, location: str) -> DataFrame:
+        """Register the Parquet files at ``location`` as an external table, without copying them."""
+        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{location}'")
+        return self.table(table)
+
+    def move_table(self, table: str, target: "TableSpace") -> DataFrame:
+        """Register an external table's files in another schema and drop it here; the files stay where they are."""
+        if not self.is_external(table):
+            raise ValueError(f"{self.name(table)} is managed: its files would go with it")
+        location = self.location(table)
+        self.drop(table)
+        return target.attach(table, location)
+
     def add_columns(self, table: str, columns: Mapping[str, str]) -> DataFrame:
         """``ALTER TABLE t ADD COLUMNS``; older rows read NULL in the new columns."""
         cols = ", ".join(f"`{c}` {t}" for c, t in columns.items())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.quality import Expectation, ExpectationFailed, apply_expectations, expectation_counts
-from strata.workspace import path_exists
+from strata.workspace import committed_batches, path_exists
 
 
 def run_checked_stream(stream: DataFrame, rules: Sequence[Expectation], table_path: str, checkpoint: str,
@@ -116,22 +116,11 @@ def run_keyed_upserts(stream: DataFrame, keys: Sequence[str], order: Sequence[st
     q.awaitTermination()
 
 
-def _committed_batches(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-                  if st.getPath().getName().startswith(prefix)
-                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
-
-
 def read_keyed_upserts(spark: SparkSession, table_root: str, keys: Sequence[str], order: Sequence[str],
                        upto: int | None = None) -> DataFrame:
     """Current row per key (greatest ``order``): the newest compacted snapshot
     plus the batches written after it (up to batch ``upto`` when given)."""
-    snaps = _committed_batches(spark, f"{table_root}_snapshots", "upto=")
+    snaps = committed_batches(spark, f"{table_root}_snapshots", "upto=")
     rows = spark.read.parquet(table_root)
     if upto is not None:
         rows = rows.filter(F.col("batch") <= upto)
@@ -147,7 +136,7 @@ def compact_keyed_upserts(spark: SparkSession, table_root: str, keys: Sequence[s
     """Fold the written batches into one snapshot so reads stop growing with
     the number of batches.  Batch folders stay; reads skip those the newest
     snapshot covers.  Running it twice writes the same snapshot again."""
-    batches = _committed_batches(spark, table_root, "batch=")
+    batches = committed_batches(spark, table_root, "batch=")
     if batches:
         upto = batches[-1]
         (read_keyed_upserts(spark, table_root, keys, order, upto)

@@ -18,11 +18,12 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from strata.functions.json import fields_of_members, members, rescued_from_members
-from strata.workspace import path_exists
+from strata.workspace import committed_batches, path_exists
 
 
 class ResetRefused(RuntimeError):
@@ -187,6 +188,80 @@ class BronzeIngest:
         return self.spark.read.parquet(self.table_path)
 
 
+class SchemaChangeRefused(ValueError):
+    """Raised when a later file's values don't fit the type that the table has for their column."""
+
+
+def _widened(known: T.DataType, found: T.DataType, name: str) -> T.DataType:
+    """``known`` with the fields that only ``found`` has; the values of all others must fit it."""
+    if isinstance(known, StructType) and isinstance(found, StructType):
+        types = {f.name: f.dataType for f in found.fields}
+        old = [T.StructField(f.name, _widened(f.dataType, types[f.name], f"{name}.{f.name}") if f.name in types else f.dataType)
+               for f in known.fields]
+        return StructType(old + [T.StructField(f.name, f.dataType) for f in found.fields if f.name not in known.names])
+    if isinstance(known, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(_widened(known.elementType, found.elementType, f"{name}[]"))
+    fits = (known == found or isinstance(known, T.StringType) or (isinstance(known, T.DoubleType) and isinstance(found, T.NumericType))
+            or (isinstance(known, T.LongType) and isinstance(found, T.IntegralType)))
+    if not fits:
+        raise SchemaChangeRefused(f"column {name[1:]} has type {known.simpleString()}, but a new file has {found.simpleString()} there")
+    return known
+
+
+class EvolvingIngest:
+    """Load landed files of any format into a bronze table that gains the columns that later files bring.
+
+    The schema is inferred from the files of each micro-batch and added to what is remembered from earlier ones, so a
+    new column is kept from the first file that has it; earlier rows read NULL there.  A known column keeps its type, and a file whose
+    values don't fit it stops the run before anything of its micro-batch is stored.
+
+    Progress lies in the checkpoint.  Each micro-batch writes a folder named by its id, which a replay writes again.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, fmt: str = "json",
+                 options: dict | None = None, max_files_per_trigger: int = 1000):
+        self.spark = spark
+        self.landing_dir = landing_dir
+        self.table_path = table_path
+        self.checkpoint = checkpoint
+        self.fmt = fmt
+        self.options = ({"mergeSchema": True} if fmt == "parquet" else {}) | (options or {})
+        self.max_files_per_trigger = max_files_per_trigger
+
+    def schema(self, before: int | None = None) -> StructType:
+        """The remembered schema; with ``before``, as it was before that micro-batch."""
+        folder = f"{self.checkpoint}/schemas"
+        known = [n for n in committed_batches(self.spark, folder, "batch=") if before is None or n < before]
+        return StructType.fromJson(json.loads(self.spark.read.text(f"{folder}/batch={known[-1]:08d}").first()[0])) if known else StructType()
+
+    def run(self) -> None:
+        """Take in every file that landed since the last run."""
+        def load(batch: DataFrame, batch_id: int) -> None:
+            # The names of one micro-batch's files; their content is not read here.
+            files = [r[0] for r in batch.select("path").collect()]
+            if not files:
+                return
+            known, found = self.schema(batch_id), self.spark.read.format(self.fmt).options(**self.options).load(files).schema
+            schema = _widened(known, found, "")
+            typed = StructType([schema[name] for name in found.names])
+            rows = self.spark.read.format(self.fmt).options(**self.options).schema(typed).load(files)
+            (rows.select("*", F.current_timestamp().alias("processing_time"), F.col("_metadata.file_name").alias("source_file"))
+             .write.mode("overwrite").parquet(f"{self.table_path}/batch={batch_id:08d}"))
+            if schema != known:
+                (self.spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1)
+                 .write.mode("overwrite").text(f"{self.checkpoint}/schemas/batch={batch_id:08d}"))
+
+        files = (self.spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+                 .option("maxFilesPerTrigger", self.max_files_per_trigger).load(self.landing_dir))
+        (files.writeStream.option("checkpointLocation", f"{self.checkpoint}/stream").foreachBatch(load)
+         .trigger(availableNow=True).start().awaitTermination())
+
+    def table(self) -> DataFrame:
+        """All rows so far, with the columns of every file."""
+        lineage = StructType([T.StructField("processing_time", T.TimestampType()), T.StructField("source_file", T.StringType())])
+        return self.spark.read.schema(StructType(self.schema().fields + lineage.fields)).parquet(self.table_path).drop("batch")
+
+
 def append_table_stream(spark: SparkSession, source: DataFrame, table_path: str, checkpoint: str) -> int:
     """Append a streaming DataFrame's available rows, stamped with ``processing_time``."""
     return run_to_table(source.withColumn("processing_time", F.current_timestamp()), table_path, checkpoint)

@@ -43,6 +43,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def committed_batches(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the completely written folders ``<prefix><number>`` under ``root``, in order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+                  if st.getPath().getName().startswith(prefix)
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+
+
 class Lakehouse:
     """A folder of Parquet tables, addressed by name (``bronze/x``, ``gold/y``).
 
