@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.samples import is_held_out, labelled_sample
 from strata.workspace import read_table
@@ -25,7 +26,7 @@ UNDETERMINED = "und"
 SEQUENCE_BYTES = 32
 
 #: Distinct words whose distributions a task remembers.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -153,11 +154,12 @@ def fit_languages(docs: DataFrame, *, id_column: str = "doc_id", text_column: st
     sample = labelled_sample(known, "lang", "id", documents).select("lang", F.slice(F.sort_array(drawn), 1, words)["word"].alias("words"))
     examples: dict[str, list[bytes]] = {}
     for lang, found in sample.orderBy("lang", "words").collect():
-        examples.setdefault(lang, []).extend(w.encode() for w in found if w)
+        # A long word, such as a sentence in a script without spaces, is learned part by part, as it is read later.
+        examples.setdefault(lang, []).extend(b[k:k + SEQUENCE_BYTES] for b in map(str.encode, found) for k in range(0, len(b), SEQUENCE_BYTES))
     return train_network(examples)
 
 
-def _predictor(network: ByteNetwork, evidence_words: int):
+def _predictor(network: ByteNetwork, evidence_words: int, text_at: int):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letter = regex.compile(r"\p{L}")
         known: dict[bytes, int] = {}
@@ -175,12 +177,12 @@ def _predictor(network: ByteNetwork, evidence_words: int):
             return found
 
         for batch in batches:
-            texts, languages, scores = batch.column(1), [], []
+            texts, languages, scores = batch.column(text_at), [], []
             for first in range(0, len(texts), 256):
                 counts = [Counter((text.as_py() or "").encode().split()) for text in texts[first:first + 256]]
                 if len(known) > _REMEMBERED:
                     known, evidence = {}, evidence[:0]
-                new = list({w for c in counts for w in c if w not in known})
+                new = list({w for c in counts for w in c if w not in known}) if network.languages else []
                 if new:
                     known.update(zip(new, range(len(known), len(known) + len(new))))
                     evidence = np.concatenate([evidence, learn(new)])
@@ -195,29 +197,28 @@ def _predictor(network: ByteNetwork, evidence_words: int):
                     shares = np.exp(pooled - pooled.max())
                     languages.append(network.languages[int(shares.argmax())])
                     scores.append(float(shares.max() / shares.sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                             names=["id", "lang_pred", "score"])
+            found = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "lang_pred", "score"])
 
     return predict
 
 
-def identify_languages(docs: DataFrame, network: ByteNetwork, *, id_column: str = "doc_id", text_column: str = "text",
-                       evidence_words: int = 30) -> DataFrame:
-    """The language of each whole text: ``lang_pred`` and the ``score`` of that language, beside the id.
+def identify_languages(docs: DataFrame, network: ByteNetwork, *, text_column: str = "text", evidence_words: int = 30) -> DataFrame:
+    """Add ``lang_pred``, the language of each whole text, and its ``score``.
 
     A document's distribution is the mean over all positions of its words, sharpened as
     if by ``evidence_words`` independent words (or as many as the text has).  A text that is
     null or has no letter is ``und`` with score 0; so is every text if the
-    network knows no language.  Repeated rows get the same answer.
+    network knows no language.  Of equally likely languages, the first in the alphabet is taken.  Repeated rows get the same
+    answer.  Columns that have the new names already are replaced.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(_predictor(network, evidence_words), f"id {kind}, lang_pred string, score double").withColumnRenamed(
-        "id", id_column)
+    docs = docs.drop("lang_pred", "score")
+    schema = StructType(list(docs.schema.fields)).add("lang_pred", "string").add("score", "double")
+    return docs.mapInArrow(_predictor(network, evidence_words, docs.columns.index(text_column)), schema)
 
 
 def run_language_identification(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, as learned from the documents that aren't held out."""
     docs = read_table(spark, folder, "documents")
-    found = identify_languages(docs, fit_languages(docs))
+    found = identify_languages(docs.select("doc_id", "text"), fit_languages(docs)).drop("text")
     return found.select("doc_id", is_held_out("doc_id").alias("held_out"), "lang_pred", "score")

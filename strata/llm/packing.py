@@ -11,12 +11,14 @@ import base64
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from tokenizers import Tokenizer
 
 from strata.workspace import Lakehouse, read_table
 
@@ -38,10 +40,24 @@ def load_tokenizer(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
 
 
-def token_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
-    if _END_OF_TEXT in text:
-        return tokenizer.encode(text, allowed_special="all")
-    return tokenizer.encode_ordinary(text)
+@cache
+def _plain_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(tokenizer: tiktoken.Encoding, text: str, json_path: str) -> list[int]:
+    """The ids of a text.
+
+    Very long runs of blanks are too much for the fast tokenizer, which then panics; the slower one in ``json_path`` gives the same ids.
+    """
+    try:
+        if _END_OF_TEXT in text:
+            return tokenizer.encode(text, allowed_special="all")
+        return tokenizer.encode_ordinary(text)
+    except BaseException as error:
+        if type(error).__name__ != "PanicException":
+            raise
+        return _plain_tokenizer(json_path).encode(text, add_special_tokens=False).ids
 
 
 class Packer:
@@ -118,10 +134,11 @@ def _first_sequence(turn: int) -> int:
 
 def _document_packer(ranks_path: str, end_id: int, shape: tuple[int, int, int]):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        json_path = os.path.splitext(ranks_path)[0] + ".json"
         tokenizer, packer = load_tokenizer(ranks_path), Packer(*shape, _first_sequence(0))
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array(token_ids(tokenizer, text.as_py() or "") + [end_id], np.dtype("<u4"))
+                ids = np.array(token_ids(tokenizer, text.as_py() or "", json_path) + [end_id], np.dtype("<u4"))
                 yield from packer.add(doc, 0, len(ids), ids)
         yield from packer.leftovers()
 
@@ -160,6 +177,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, *, id_column: str = "doc_id
                    length: int = 2048, end_id: int = 1, open_windows: int = 64, least_piece: int = 16) -> DataFrame:
     """Cut tokenized documents into pieces and place them in sequences of at most ``length`` tokens.
 
+    ``ranks_path`` names the tokenizer's rank file; its JSON file lies beside it under the same name.
+
     Every document ends with ``end_id``; a null or empty text has that id only.  Returned for
     each piece: the document's id, ``start`` (tokens of the document before it), ``doc_tokens``,
     ``ids`` (little-endian unsigned 32-bit numbers), ``sequence_id`` and ``offset`` there.  Together the

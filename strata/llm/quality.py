@@ -67,7 +67,7 @@ def boilerplate_words(docs: DataFrame, *, id_column: str, text_column: str, host
         "id", "text_hash", "line_no", F.xxhash64("host", F.array_join(_words(normal), " ")).alias("line"),
         F.size(_words(F.col("line"))).alias("words"), F.xxhash64("host").alias("host")).where("words > 0")
     counted = lines.groupBy("id", "text_hash", "host", "line").agg(F.collect_set(F.struct("line_no", "words")).alias("places"))
-    limits = rows.groupBy(F.xxhash64("host").alias("host")).agg(
+    limits = rows.select("id", "text_hash", F.xxhash64("host").alias("host")).distinct().groupBy("host").agg(
         F.greatest(F.lit(max_documents), F.count("*") * max_share).alias("most"))
     frequent = counted.groupBy("host", "line").agg(F.count("*").alias("n")).join(limits, "host").where("n > most").select("line")
     found = counted.join(frequent, "line").groupBy("id", "text_hash").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
@@ -105,4 +105,6 @@ def quality_verdicts(docs: DataFrame, *, id_column: str = "doc_id", text_column:
 
 def run_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are worth keeping, by their own measures and by what they share with their host."""
-    return quality_verdicts(read_table(spark, folder, "documents"))
+    verdicts = quality_verdicts(read_table(spark, folder, "documents"))
+    extra = ["boilerplate_lines", "lost_words"]
+    return verdicts.select(*[c for c in verdicts.columns if c not in extra], *extra)

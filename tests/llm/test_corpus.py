@@ -158,7 +158,7 @@ def tables(spark, data_root):
 
 def test_languages_of_held_out_documents(spark, tables):
     network = fit_languages(tables[0])
-    rows = identify_languages(tables[0], network).join(tables[0].select("doc_id", "lang"), "doc_id").where(
+    rows = identify_languages(tables[0].select("doc_id", "text"), network).join(tables[0].select("doc_id", "lang"), "doc_id").where(
         "crc32(cast(doc_id AS string)) % 4 = 2").collect()
     assert sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.97 * len(rows)
     odd = identify_languages(documents(spark, []), network).collect()
