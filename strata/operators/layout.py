@@ -47,27 +47,32 @@ def _orderable(c: Column, dtype: T.DataType) -> Column:
     return c.cast("double")
 
 
-def z_value(table: DataFrame, columns: Sequence[str], bits: int = 16) -> Column:
+def file_count(table: DataFrame, file_bytes: int = 128 << 20, least: int = 8) -> int:
+    """How many files of about ``file_bytes`` a file-based table fills, ``least`` at the fewest."""
+    return max(least, -(-(layout_summary(table).first()["size_bytes"] or 0) // file_bytes))
+
+
+def _bucket(value: Column, bounds: Sequence[float], first: int = 0) -> Column:
+    """How many of the sorted ``bounds`` lie at or below ``value``, by halving."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    return F.when(value < F.lit(bounds[middle]), _bucket(value, bounds[:middle], first)).otherwise(
+        _bucket(value, bounds[middle + 1:], first + middle + 1))
+
+
+def z_value(table: DataFrame, columns: Sequence[str], bits: int = 6) -> Column:
     """A Z-order (Morton) value interleaving the bits of each column's bucket.
 
-    Each column is scaled between its minimum and maximum into ``2**bits``
-    buckets (NULLs in bucket 0); bucket bits are interleaved so rows close in
-    every column get close values.  The extremes come from one aggregation.
+    Each column has up to ``2**bits`` buckets, which hold about equally many rows however its values are spread (NULLs
+    are in bucket 0); their bits are interleaved so rows close in every column get close values.  The bounds are approximate
+    quantiles, found for all columns in one aggregation.
     """
     dtypes = {f.name: f.dataType for f in table.schema.fields}
-    vals = {c: _orderable(F.col(c), dtypes[c]) for c in columns}
-    ext = table.agg(*[F.min(v).alias(f"lo{i}") for i, v in enumerate(vals.values())],
-                    *[F.max(v).alias(f"hi{i}") for i, v in enumerate(vals.values())]).first()
-    top = (1 << bits) - 1
-    buckets = []
-    for i, c in enumerate(columns):
-        lo, hi = ext[f"lo{i}"], ext[f"hi{i}"]
-        if lo is None or hi is None or hi == lo:
-            buckets.append(F.lit(0).cast("long"))
-            continue
-        scaled = F.floor((vals[c] - F.lit(lo)) / F.lit(hi - lo) * F.lit(top)).cast("long")
-        buckets.append(F.coalesce(scaled, F.lit(0).cast("long")))
-    n = len(columns)
+    values = [_orderable(F.col(c), dtypes[c]) for c in columns]
+    shares, n = [i / (1 << bits) for i in range(1, 1 << bits)], len(columns)
+    quantiles = table.agg(*[F.percentile_approx(v, shares, 20 << bits).alias(f"q{i}") for i, v in enumerate(values)]).first()
+    buckets = [F.when(v.isNull(), 0).otherwise(_bucket(v, sorted(set(quantiles[i] or [])))).cast("long") for i, v in enumerate(values)]
     z = F.lit(0).cast("long")
     for bit in range(bits):
         for j, b in enumerate(buckets):
@@ -75,15 +80,16 @@ def z_value(table: DataFrame, columns: Sequence[str], bits: int = 16) -> Column:
     return z
 
 
-def zordered(table: DataFrame, columns: Sequence[str], num_files: int, bits: int = 16) -> DataFrame:
+def zordered(table: DataFrame, columns: Sequence[str], num_files: int, bits: int = 6) -> DataFrame:
     """Rows range-partitioned into ``num_files`` by Z-value and sorted within each file.
 
     Each file then covers a compact box of the columns' values, which Parquet
-    min/max statistics let readers skip.
+    min/max statistics let readers skip.  Rows with one Z-value are told apart by the columns themselves, so that a
+    frequent value can fill several files.
     """
-    z = z_value(table, columns, bits)
-    return (table.withColumn("__z", z).repartitionByRange(num_files, "__z")
-            .sortWithinPartitions("__z").drop("__z"))
+    order = ["__z", *columns]
+    return (table.withColumn("__z", z_value(table, columns, bits)).repartitionByRange(num_files, *order)
+            .sortWithinPartitions(*order).drop("__z"))
 
 
 def range_overlap(table: DataFrame, column: str) -> DataFrame:

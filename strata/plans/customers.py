@@ -221,6 +221,44 @@ class CustomerVersions:
         return table.state_at_version(table.last_version()).select(*CURRENT_COLUMNS)
 
 
+class CustomerLayers:
+    """The customers' events, checked events, current rows and history as tables that are rebuilt and erased together."""
+
+    def __init__(self, lake: Lakehouse):
+        self.lake = lake
+        self.turn = 0
+
+    def table(self, layer: str) -> DataFrame:
+        return self.lake.load(f"{layer}/{self.turn}")
+
+    def build(self, bronze: DataFrame) -> None:
+        """Store all layers anew from bronze events, then delete the files of the ones before."""
+        turn = self.turn + 1
+        bronze = self.lake.save(bronze, f"bronze/{turn}")
+        clean = self.lake.save(clean_changes(bronze), f"clean/{turn}")
+        self.lake.save(current_customers(clean), f"current/{turn}")
+        self.lake.save(customer_history(clean), f"history/{turn}")
+        if self.turn:
+            for layer in ("bronze", "clean", "current", "history"):
+                self.lake.drop(f"{layer}/{self.turn}")
+        self.turn = turn
+
+    def erase_deleted(self) -> DataFrame:
+        """Blank the personal data in all events of customers who are deleted, and return the events.
+
+        Their ids, operations and times stay, so events can still be counted.  What is derived from the events is rebuilt, and
+        files that held the data are deleted.  Without such data nothing is written.
+        """
+        bronze = self.table("bronze")
+        gone = self.lake.save(deleted_customers_absent(bronze, self.table("current")), f"deleted/{self.turn}")
+        personal = F.coalesce(*PAYLOAD).isNotNull()
+        if bronze.filter(personal).join(gone, "customer_id", "left_semi").isEmpty():
+            return bronze
+        marked = bronze.join(gone.withColumn("__gone", F.lit(True)), "customer_id", "left")
+        self.build(marked.select(*[F.when(F.col("__gone").isNull(), F.col(c)).alias(c) if c in PAYLOAD else F.col(c) for c in bronze.columns]))
+        return self.table("bronze")
+
+
 def known_emails(clean: DataFrame, current: DataFrame) -> DataFrame:
     """Every current customer's e-mail addresses in order of first use, each once.
 
@@ -360,6 +398,12 @@ def run_customer_restore_then_load(spark: SparkSession, source_dir: str, restore
     return versions.current()
 
 
+def run_customer_data_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    layers = CustomerLayers(Lakehouse.create(spark, "customer_data_erasure"))
+    layers.build(read_table(spark, source_dir, "customer_feed"))
+    return layers.erase_deleted()
+
+
 def run_customer_known_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lakehouse.create(spark, "customer_known_emails")
     clean = lake.save(_clean(spark, source_dir), "silver/customers_clean")
@@ -444,6 +488,12 @@ WITH {_CURRENT}
 SELECT DISTINCT customer_id FROM customer_feed WHERE operation = 'DELETE'
   AND customer_id NOT IN (SELECT customer_id FROM cur)"""
 
+CUSTOMER_DATA_ERASURE_SQL = f"""
+WITH {_CURRENT},
+gone AS (SELECT customer_id FROM customer_feed WHERE operation = 'DELETE' AND customer_id NOT IN (SELECT customer_id FROM cur))
+SELECT f.customer_id, """ + ", ".join(f"CASE WHEN f.customer_id NOT IN (SELECT customer_id FROM gone) THEN {c} END AS {c}" for c in PAYLOAD) + """,
+       operation, timestamp, source_file FROM customer_feed f"""
+
 CUSTOMER_LAYER_COUNTS_SQL = f"""
 WITH {_CURRENT}
 SELECT 'customers_raw' AS table_name, count(*) AS row_count FROM customer_feed

@@ -12,12 +12,12 @@ from conftest import rows_of
 from strata.operators.cdc import ChangeFeed
 from strata.operators.history import ChangeTable
 from strata.operators.intervals import valid_at, with_neighbour
-from strata.plans import order_events, pharmacy
+from strata.plans import customers, order_events, pharmacy, purchase_analysis
 from strata.plans.sales_refresh import MonthlySalesReport
 from strata.sinks.tables import SchemaMismatchError, TableSpace
 from strata.sources.files import UnknownFormat, read_csv_like, read_mixed_folder
 from strata.streaming.ingest import EvolvingIngest, SchemaChangeRefused
-from strata.workspace import Lakehouse, new_run_dir
+from strata.workspace import Lakehouse, new_run_dir, path_exists
 
 ORDERS = [("o1", "2024-01-01T10:00:00", "c1"), ("o2", "2024-01-02 11:00:00Z", None), ("o1", "2024-01-01T10:00:00", "c1"),
           (None, "2024-01-01T10:00:00", "c2"), ("o3", "nonsense", "c3")]
@@ -184,3 +184,39 @@ def test_stages_of_a_busy_order(spark):
     assert rows_of(order_events.stage_times(clean)) == sorted([
         ("placed", "preparing", 2, 16.0, 16.0, 30.0), ("preparing", "placed", 1, 50.0, 50.0, 50.0), ("placed", None, 1, None, None, None),
         ("preparing", None, 1, None, None, None)], key=repr)
+
+
+def test_personal_data_of_deleted_customers_goes_for_good(spark):
+    lake, schema = Lakehouse.create(spark, "erasure"), customers.FEED_FILE_SCHEMA.simpleString()[7:-1].replace(":", " ")
+    person = lambda key, name, operation, at: (key, name, f"{name}@example.com" if name else None, "street", "city", "state", "1", operation, at)
+    events = [person("a", "ann", "INSERT", 1.0), person("b", "bob", "INSERT", 1.0), ("a", *[None] * 6, "DELETE", 2.0)]
+    layers = customers.CustomerLayers(lake)
+    layers.build(spark.createDataFrame(events, schema))
+    first = layers.table("history").inputFiles()
+    erased = layers.erase_deleted()
+    assert [(r["customer_id"], r["name"], r["operation"]) for r in erased.orderBy("customer_id", "timestamp").collect()] == [
+        ("a", None, "INSERT"), ("a", None, "DELETE"), ("b", "bob", "INSERT")]
+    assert {r[0] for layer in ("history", "current") for r in layers.table(layer).select("customer_id").collect()} == {"b"}
+    assert first and not any(path_exists(spark, f) for f in first)
+    layers.erase_deleted()
+    assert layers.turn == 2
+    layers.build(layers.table("bronze").union(spark.createDataFrame([person("a", "ann", "UPDATE", 1.5)], schema)))
+    assert layers.erase_deleted().filter("name = 'ann'").count() == 0
+
+
+def test_steady_demand_is_forecast_and_beats_the_last_month(spark):
+    """Product 1 sells 12 a month, product 2 scatters around 50; a later month never changes an earlier forecast."""
+    rng = random.Random(9)
+    months = [dt.datetime(2023 + m // 12, m % 12 + 1, 5) for m in range(24)]
+    lines = [(f"d{m}", f"{p}-{m}", p, 12 if p == 1 else rng.randint(30, 70), months[m]) for m in range(24) for p in (1, 2)]
+    documents = spark.createDataFrame([(f"d{m}", at, at) for m, at in enumerate(months)], "doc_id string, doc_date timestamp_ntz, _writetime timestamp_ntz")
+
+    def forecast(lines):
+        rows = purchase_analysis.product_demand_forecast(documents, spark.createDataFrame(
+            lines, "doc_id string, detail_id string, product_id long, quantity int, _writetime timestamp_ntz"), dt.date(2024, 7, 1), dt.date(2025, 1, 1))
+        return {(r["product_id"], r["month"].month): (r["units"], r["forecast_units"]) for r in rows.collect()}
+
+    found = forecast(lines)
+    assert len(found) == 14 and all(found[1, m][1] == pytest.approx(12) for m in (7, 8, 9, 10, 11, 12, 1)) and found[2, 1][0] is None
+    changed = forecast([(*line[:3], 999, line[4]) if line[1] == "2-20" else line for line in lines])
+    assert all(changed[2, m][1] == found[2, m][1] for m in (7, 8, 9)) and changed[2, 10][1] > found[2, 10][1]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conftest import rows_of
-from strata.operators.layout import compacted, file_stats, range_overlap, zordered
+from strata.operators.layout import compacted, file_count, file_stats, range_overlap, zordered
 from strata.operators.quality import DROP, Expectation
 from strata.operators.reshape import approx_profile, numeric_profile, pivot_sum, text_column_profile, unpivot
 from strata.functions.sql_functions import register_delay_functions, register_python_delay_level
@@ -236,6 +236,35 @@ def test_ingest_keeps_what_does_not_fit(spark, folder):
     assert rows[None]["_rescued_data"] == '{"id": 3, "v": '
 
 
+def test_jdbc_reads_are_split_evenly_whatever_the_values(spark):
+    """A third of the rows have one value, most others lie close together, one is far away, and some are missing."""
+    db = JdbcSource(spark, "jdbc:derby:memory:strata_even_db;create=true")
+    k = F.col("id")
+    rows = spark.range(3000).select(F.when(k % 3 == 0, 7).when(k == 1, 1 << 40).when(k % 50 == 2, None).otherwise(k % 97 + 1000).alias("a"),
+                                    (k % 5).alias("b"), k)
+    db.write(rows, "uneven", mode="overwrite")
+    splits = db.even_splits("uneven", ["a", "b"], parts=8)
+    read = db.read("uneven", predicates=splits)
+    assert rows_of(read.select("a", "b", "id")) == rows_of(rows)
+    sizes = [r[0] for r in read.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert max(sizes) <= 2 * 3000 / 8 and len(splits) <= 20
+    db.write(rows.limit(0), "nothing", mode="overwrite")
+    assert db.read("nothing", predicates=db.even_splits("nothing", ["a"])).count() == 0
+
+
+def test_zorder_of_skewed_values_and_file_counts(spark):
+    """A tenth of the rows share one product, and identifiers lie far apart."""
+    space, k = TableSpace(spark, new_run_dir(spark, "zorder-skew")), F.col("id")
+    rows = spark.range(8000).select(F.when(k % 10 == 0, 0).otherwise((k * 31 % 40) * (1 << 33) + k % 7).alias("a"), (k * 7919 % 8000).alias("b"))
+    before = space.create("t", rows.repartition(16))
+    after = space.create("z", zordered(before, ["a", "b"], 16))
+    width = lambda table, c: range_overlap(table, c).agg(F.avg(F.col("max_value") - F.col("min_value"))).first()[0]
+    assert rows_of(after) == rows_of(rows)
+    assert width(after, "a") < 0.6 * width(before, "a") and width(after, "b") < 0.6 * width(before, "b")
+    size = sum(r["size_bytes"] for r in file_stats(after).collect())
+    assert file_count(after, file_bytes=size // 20) in (20, 21) and file_count(after) == 8
+
+
 def test_jdbc_watermark_read_runs_in_the_database(spark):
     db = JdbcSource(spark, "jdbc:derby:memory:strata_watermark_db;create=true")
     df = spark.range(0, 100).select(F.col("id").alias("k"),

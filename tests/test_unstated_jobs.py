@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of, same_rows, sql_rows
+from strata.operators.layout import range_overlap
 from strata.plans import customers, devices, flights, pharmacy, pharmacy_loads
 from strata.workspace import read_table
 
@@ -108,5 +109,9 @@ def test_file_stats_and_layout_summary_add_up(spark, small):
 
 
 def test_zorder_keeps_rows_and_narrows_file_ranges(spark, small):
+    stored = pharmacy_loads._stored_lines(spark, small, "zorder-test").table("invoice_details")
     out = pharmacy_loads.run_zorder_rewrite(spark, small)
+    for column in ("product_id", F.unix_micros(F.col("_writetime").cast("timestamp"))):
+        before, after = (range_overlap(table, column).agg(F.sum(F.col("max_value") - F.col("min_value"))).first()[0] for table in (stored, out))
+        assert after < before
     assert same_rows(rows_of(out), rows_of(read_table(spark, small, "invoice_details")))
