@@ -74,10 +74,15 @@ def unique_customers(customers: DataFrame, columns=None) -> DataFrame:
 
 
 def stored_customers(customers: DataFrame, columns=None) -> DataFrame:
-    """One row per customer, written out first: right after an aggregation, a join
-    could not split the rows of a customer who holds a large share of them."""
+    """One row per customer, written out first unless they surely fit a broadcast: right after an
+    aggregation, a shuffled join could not split the rows of a customer who holds a large share of them."""
+    unique, session = unique_customers(customers, columns), customers.sparkSession._jsparkSession.sessionState()
+    # Files can be several times smaller than their rows in memory.
+    size = int(str(unique._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if 8 * size <= session.conf().autoBroadcastJoinThreshold():
+        return unique
     shared_root(customers.sparkSession)
-    return unique_customers(customers, columns).checkpoint()
+    return unique.checkpoint()
 
 
 def silver_pharmacy_customers(customers: DataFrame) -> DataFrame:

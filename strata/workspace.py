@@ -4,7 +4,7 @@ Every job run gets its own folder under the cluster's shared checkpoint
 directory (``spark.checkpoint.dir``), so that executors on any host see the
 same files and a lost executor's work can be recomputed from written tables
 instead of a long lineage.  When the session names no checkpoint directory,
-one is set under the warehouse directory, which is shared storage as well.
+one is set under the warehouse directory, unless a cluster has that on a local disk.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ def shared_root(spark: SparkSession) -> str:
         root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = sc._jvm.org.apache.hadoop.fs.Path(warehouse)
+        if not sc.master.startswith("local") and path.getFileSystem(sc._jsc.hadoopConfiguration()).getScheme() == "file":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
         root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ from strata.sources.jdbc import JdbcSource, hex_prefix_predicates, register_jdbc
 from strata.streaming.hops import (compact_keyed_upserts, read_keyed_upserts, read_touched_key_rebuild, run_checked_stream,
                                    run_keyed_upserts, run_running_counts, run_touched_key_rebuild)
 from strata.streaming.ingest import BronzeIngest, ResetRefused, run_to_table
-from strata.workspace import Lakehouse, new_run_dir
+from strata.workspace import Lakehouse, new_run_dir, shared_root
 
 
 @pytest.fixture()
@@ -334,3 +335,14 @@ def test_members_that_first_appear_later_are_kept(spark, folder):
         ingest.run()
     rows = {r["v"]: r for r in ingest.table().collect()}
     assert rows["x"]["id"] == 1 and json.loads(rows["y"]["_rescued_data"]) == {"id": "2", "colour": "red"}
+
+
+def test_a_cluster_needs_a_shared_folder():
+    """A cluster whose warehouse lies on a local disk has no folder to share; this one is made up."""
+    spark = mock.MagicMock()
+    spark.sparkContext.getCheckpointDir.return_value = None
+    spark.sparkContext.getConf.return_value.get.return_value = None
+    spark.sparkContext.master = "spark://somewhere:7077"
+    spark.sparkContext._jvm.org.apache.hadoop.fs.Path.return_value.getFileSystem.return_value.getScheme.return_value = "file"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(spark)
