@@ -150,8 +150,28 @@ def _remembered_buckets(spark: SparkSession, location: str, buckets: int) -> int
     return int(spark.read.text(location).first()[0])
 
 
+def _logged_events(spark: SparkSession, root: str, upto: int) -> DataFrame:
+    """The events logged by micro-batches up to ``upto``: the newest compacted part of the log, and what came after it."""
+    parts = committed_batches(spark, f"{root}_compacted", "upto=")
+    rows = spark.read.parquet(root).filter(F.col("batch") <= upto)
+    if not parts:
+        return rows.drop("batch")
+    return rows.filter(F.col("batch") > parts[-1]).drop("batch").unionByName(
+        spark.read.parquet(f"{root}_compacted/upto={parts[-1]:08d}"))
+
+
+def _compact_event_log(spark: SparkSession, root: str, most_batches: int) -> None:
+    """Fold the logged micro-batches into few files per bucket once more than ``most_batches`` came since the last time."""
+    folded = max(committed_batches(spark, f"{root}_compacted", "upto="), default=-1)
+    new = [b for b in committed_batches(spark, root, "batch=") if b > folded]
+    if len(new) > most_batches:
+        (_logged_events(spark, root, new[-1]).hint("rebalance", "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{root}_compacted/upto={new[-1]:08d}"))
+
+
 def run_touched_key_rebuild(stream: DataFrame, keys: Sequence[str], rebuild: Callable[[DataFrame], DataFrame],
-                            events_root: str, output_root: str, checkpoint: str, buckets: int = 64) -> None:
+                            events_root: str, output_root: str, checkpoint: str, buckets: int = 64,
+                            most_batches: int = 32) -> None:
     """Keep a per-key result (such as a key's version history) current as events stream in.
 
     Each micro-batch appends its events to an event log partitioned by a
@@ -160,7 +180,8 @@ def run_touched_key_rebuild(stream: DataFrame, keys: Sequence[str], rebuild: Cal
     writes those keys' complete result to a folder named by the batch id.
     Late events therefore re-split whatever they affect, and a replayed batch
     rewrites its own folders with the same rows.  ``buckets`` holds for a new
-    log only: the count is stored beside the log, and later runs keep to it.
+    log only: the count is stored beside the log, and later runs keep to it.  After a run the log is compacted if
+    it has grown by more than ``most_batches`` micro-batches, so that the next runs read few files.
     """
     keys = list(keys)
     buckets = _remembered_buckets(stream.sparkSession, f"{events_root}_buckets", buckets)
@@ -176,14 +197,14 @@ def run_touched_key_rebuild(stream: DataFrame, keys: Sequence[str], rebuild: Cal
         hit = [r[0] for r in touched.select("bucket").distinct().collect()]
         if not hit:
             return
-        logged = (spark.read.parquet(events_root).filter(F.col("batch") <= batch_id)
-                  .filter(F.col("bucket").isin(hit)).drop("batch", "bucket"))
+        logged = _logged_events(spark, events_root, batch_id).filter(F.col("bucket").isin(hit)).drop("bucket")
         mine = logged.join(touched.drop("bucket"), keys, "left_semi")
         rebuild(mine).write.mode("overwrite").parquet(f"{output_root}/batch={batch_id:08d}")
 
     q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    _compact_event_log(stream.sparkSession, events_root, most_batches)
 
 
 def read_touched_key_rebuild(spark: SparkSession, output_root: str, keys: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from strata.sources.jdbc import JdbcSource, hex_prefix_predicates, register_jdbc
 from strata.streaming.hops import (compact_keyed_upserts, read_keyed_upserts, read_touched_key_rebuild, run_checked_stream,
                                    run_keyed_upserts, run_running_counts, run_touched_key_rebuild)
 from strata.streaming.ingest import BronzeIngest, ResetRefused, run_to_table
-from strata.workspace import Lakehouse, new_run_dir, shared_root
+from strata.workspace import Lakehouse, committed_batches, new_run_dir, shared_root
 
 
 @pytest.fixture()
@@ -324,6 +324,17 @@ def test_event_log_keeps_its_bucket_count(spark, folder):
     assert {r["n"] for r in read_touched_key_rebuild(spark, lake.path("parts"), ["k"]).collect()} == {2}
 
 
+def test_a_compacted_event_log_holds_every_event_once(spark, folder):
+    lake = Lakehouse(spark, f"{folder}/compacted")
+    stream = spark.readStream.schema("k int, v int").parquet(f"{folder}/src/*")
+    for turn in range(5):
+        spark.createDataFrame([(k, turn) for k in range(turn, 9)], "k int, v int").write.parquet(f"{folder}/src/{turn}")
+        run_touched_key_rebuild(stream, ["k"], lambda rows: rows.groupBy("k").agg(F.count("*").alias("n")),
+                                lake.path("log"), lake.path("parts"), lake.path("_c"), most_batches=1)
+    assert committed_batches(spark, lake.path("log_compacted"), "upto=") == [1, 3]
+    assert {r["k"]: r["n"] for r in read_touched_key_rebuild(spark, lake.path("parts"), ["k"]).collect()} == {k: min(k, 4) + 1 for k in range(9)}
+
+
 def test_members_that_first_appear_later_are_kept(spark, folder):
     landing = f"{folder}/later"
     os.makedirs(landing)
