@@ -101,7 +101,10 @@ def _with_status_time(latest: DataFrame) -> DataFrame:
 
 
 class OrderStatusPipeline:
-    """Landed status files → bronze → known events → the current status of every order, file by file."""
+    """Landed status files → bronze → known events → the current status of every order, kept up to date as files land.
+
+    A run takes all files that landed since the last one together, so many small files cost no more than a few large ones.
+    """
 
     ORDER = ("status_timestamp", "status_place")
 
@@ -109,7 +112,7 @@ class OrderStatusPipeline:
         self.spark = spark
         self.lake = lake
         self.bronze = BronzeIngest(spark, landing_dir, lake.path("bronze/order_statuses"), lake.path("_checkpoints/statuses_bronze"),
-                                   schema=STATUS_SCHEMA, file_glob="*.json", max_files_per_trigger=1)
+                                   schema=STATUS_SCHEMA, file_glob="*.json")
 
     def run(self, run_id: str | None = None) -> DataFrame:
         """Take all files that landed since the last run; returns the current statuses."""

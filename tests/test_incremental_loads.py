@@ -90,6 +90,15 @@ def test_undone_events_never_count_again(spark):
     assert [state(n) for n in (1, 2, 3, 4)] == [{"a": "a1"}, {"a": "a5"}, {"a": "a1"}, {"a": "a2", "b": "b3"}]
 
 
+def test_status_files_that_landed_together_are_taken_together(spark):
+    lake = Lakehouse.create(spark, "statuses-together")
+    for i in range(4):
+        write_lines(spark, [("o1", "placed", float(i)), (f"p{i}", "sent", 1.0)], "order_id string, order_status string, status_timestamp double", lake.path("in"))
+    current = order_events.OrderStatusPipeline(spark, lake, lake.path("in")).run()
+    assert [tuple(r)[:3] for r in current.collect()] == [("o1", "placed", 3.0)]
+    assert not path_exists(spark, lake.path("_checkpoints/statuses_bronze/stream/commits/1"))
+
+
 def test_refreshed_sales_equal_a_rebuild(spark):
     """Lines move to another product, documents lose their total, and customers keep rows without an amount."""
     t = lambda day: dt.datetime(2024, 1, day)
