@@ -21,7 +21,7 @@ from strata.plans import customers
 from strata.plans.orders import _PARSED, ORDER_SCHEMA, parse_orders
 from strata.sinks.tables import TableSpace
 from strata.streaming.hops import read_keyed_upserts, run_checked_stream, run_keyed_upserts
-from strata.streaming.ingest import BronzeIngest, landing_stream, run_to_table
+from strata.streaming.ingest import BronzeIngest, landing_stream
 from strata.streaming.sources import stream_parquet_table
 from strata.workspace import Lakehouse, read_table
 
@@ -36,30 +36,40 @@ STATUSES = ("placed", "preparing", "on the way", "delivered", "canceled")
 # Orders and their events
 # ---------------------------------------------------------------------------
 
-def match_events(orders: DataFrame, events: DataFrame, spread: int = 8) -> DataFrame:
-    """Every distinct pair of an order and one of its status events; works on tables and on streams.
+def match_events(orders: DataFrame, events: DataFrame, batch: int) -> DataFrame:
+    """Every distinct pair of an order and one of its status events that micro-batch ``batch`` completed.
 
-    Without a watermark, a stream remembers both sides for good, so a match is found however late either side
-    comes.  Rows that landed before are dropped before the join, so every match is found once.  The events of an order are dealt
-    over ``spread`` keys, each with a copy of the order, so that one busy order doesn't fill a single task.
+    Both tables hold all that landed so far, with the ``batch`` that each row came in.  A pair belongs to the
+    micro-batch in which the later of its sides landed first, so it is found once, however late that is.
     """
     ordered = (parse_orders(orders).filter(F.col("order_id").isNotNull())
-               .select("order_id", "order_timestamp", "customer_id").dropDuplicates()
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))))
+               .groupBy("order_id", "order_timestamp", "customer_id").agg(F.min("batch").alias("__ordered")))
     happened = (events.filter(F.col("order_id").isNotNull())
-                .select("order_id", "order_status", "status_timestamp").dropDuplicates()
-                .withColumn("part", F.pmod(F.xxhash64("order_status", "status_timestamp"), F.lit(spread)).cast("int")))
-    return ordered.join(happened, ["order_id", "part"]).drop("part")
+                .groupBy("order_id", "order_status", "status_timestamp").agg(F.min("batch").alias("__happened")))
+    return ordered.join(happened, "order_id").filter(F.greatest("__ordered", "__happened") == batch).drop("__ordered", "__happened")
 
 
 def run_event_matches(spark: SparkSession, lake: Lakehouse, orders_dir: str, events_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Match what landed since the last run, with all that landed before; returns the table of all matches."""
+    """Match what landed since the last run, with all that landed before; returns the table of all matches.
+
+    Landed rows are kept in a table, not in streaming state, so that executors needn't hold them in memory.
+    Each micro-batch writes folders named by its id, which a replay writes again.
+    """
     orders = landing_stream(spark, orders_dir, ORDER_SCHEMA, "json", "*.json", max_files_per_trigger)
     events = landing_stream(spark, events_dir, STATUS_SCHEMA, "json", "*.json", max_files_per_trigger)
-    table = lake.path("silver/orders_with_events")
-    run_to_table(match_events(orders, events), table, lake.path("_checkpoints/orders_with_events"))
-    return spark.read.parquet(table)
+    landed, matches = lake.path("bronze/orders_and_events"), lake.path("silver/order_event_matches")
+    sides = {"order": orders.select(F.struct(*ORDER_SCHEMA.names).alias("order")), "event": events.select(F.struct(*STATUS_SCHEMA.names).alias("event"))}
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{landed}/batch={batch_id:08d}")
+        rows = spark.read.parquet(landed).filter(F.col("batch") <= batch_id)
+        known = [rows.filter(F.col(side).isNotNull()).select(f"{side}.*", "batch") for side in sides]
+        match_events(*known, batch_id).write.mode("overwrite").parquet(f"{matches}/batch={batch_id:08d}")
+
+    (sides["order"].unionByName(sides["event"], allowMissingColumns=True).writeStream.foreachBatch(match)
+     .option("checkpointLocation", lake.path("_checkpoints/order_event_matches")).trigger(availableNow=True).start().awaitTermination())
+    return spark.read.parquet(matches).drop("batch")
 
 
 def orders_with_customer(orders: DataFrame, history: DataFrame) -> DataFrame:

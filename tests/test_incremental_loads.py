@@ -17,7 +17,7 @@ from strata.plans.sales_refresh import MonthlySalesReport
 from strata.sinks.tables import SchemaMismatchError, TableSpace
 from strata.sources.files import UnknownFormat, read_csv_like, read_mixed_folder
 from strata.streaming.ingest import EvolvingIngest, SchemaChangeRefused
-from strata.workspace import Lakehouse, new_run_dir, path_exists
+from strata.workspace import Lakehouse, committed_batches, new_run_dir, path_exists
 
 ORDERS = [("o1", "2024-01-01T10:00:00", "c1"), ("o2", "2024-01-02 11:00:00Z", None), ("o1", "2024-01-01T10:00:00", "c1"),
           (None, "2024-01-01T10:00:00", "c2"), ("o3", "nonsense", "c3")]
@@ -46,6 +46,15 @@ def test_matches_don_t_depend_on_arrival(spark, turns):
         ("o2", utc[1].isoformat(), None, " Sent ", 3.0), ("o3", None, "c3", "placed", 4.0)], key=repr)
 
 
+def test_matches_need_no_streaming_state(spark):
+    lake = Lakehouse.create(spark, "matches-state")
+    write_lines(spark, ORDERS, "order_id string, order_timestamp string, customer_id string", lake.path("in/orders"))
+    write_lines(spark, EVENTS, "order_id string, order_status string, status_timestamp double", lake.path("in/events"))
+    assert order_events.run_event_matches(spark, lake, lake.path("in/orders"), lake.path("in/events")).count() == 4
+    assert committed_batches(spark, lake.path("silver/order_event_matches"), "batch=") == [0]
+    assert not path_exists(spark, lake.path("_checkpoints/order_event_matches/state"))
+
+
 def test_versions_are_looked_up_by_time(spark):
     """Against a search through all versions, with gaps, versions without length and times on their bounds."""
     rng, start = random.Random(4), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
