@@ -108,6 +108,15 @@ def test_status_files_that_landed_together_are_taken_together(spark):
     assert not path_exists(spark, lake.path("_checkpoints/statuses_bronze/stream/commits/1"))
 
 
+def test_files_added_together_are_versions_of_their_own(spark):
+    feed = ChangeFeed(keys=("k",), sequence=("seq",), payload=("v",), operation="op", extra=("file",))
+    rows = lambda *rows: spark.createDataFrame(rows, "k string, seq int, v string, op string, file string")
+    table = ChangeTable.from_events(rows(("a", 1, "a1", "INSERT", "1")), feed, "file")
+    table, _ = table.append(rows(("b", 1, "b1", "INSERT", "3"), ("a", 2, "a2", "UPDATE", "2")), "op", "file")
+    state = lambda n: {r["k"]: r["v"] for r in table.state_at_version(n).collect()}
+    assert [state(n) for n in (1, 2, 3)] == [{"a": "a1"}, {"a": "a2"}, {"a": "a2", "b": "b1"}]
+
+
 def test_refreshed_sales_equal_a_rebuild(spark):
     """Lines move to another product, documents lose their total, and customers keep rows without an amount."""
     t = lambda day: dt.datetime(2024, 1, day)
