@@ -171,3 +171,9 @@ def test_toxic_held_out_documents_score_higher(spark, tables):
     toxic, clean = ([r["score"] for r in rows if r["toxic"] == k] for k in (1, 0))
     assert sum(a > b for a in toxic for b in clean) > 0.7 * len(toxic) * len(clean)
     assert all(r["score"] < 0.3 and not r["spans"] for r in toxic_passages(documents(spark, []), model).collect())
+
+
+def test_short_lines_are_compared_too(spark):
+    docs = spark.createDataFrame([(1, "the quick brown fox jumps over it"), (2, "the quick brown fox jumps over it!"), (3, "short\nshort"), (4, "shore")],
+                                 "doc_id long, text string")
+    assert {r["doc_id"]: r["removed_lines"] for r in repeated_lines(docs).collect()} == {2: [0], 3: [1]}
