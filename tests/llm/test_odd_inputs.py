@@ -15,6 +15,7 @@ from strata.llm.language import fit_languages, identify_languages, train_network
 from strata.llm.lines import repeated_lines
 from strata.llm.packing import pack_documents
 from strata.llm.quality import quality_verdicts
+from strata.workspace import Lakehouse
 from .test_corpus import SCHEMA, documents, sentence
 
 
@@ -94,3 +95,21 @@ def test_pipeline_stages(spark, tmp_path):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).collect() == []
+
+
+def test_reworded_copies_are_not_paired_one_by_one(spark, monkeypatch):
+    """All lines reword one text too much to be linked; only two are nearly equal."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(60)]
+    lines = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) if k in changed else w for k, w in enumerate(words))
+             for changed in (set(rng.sample(range(60), 5)) for _ in range(300))]
+    stored, save = [], Lakehouse.save
+
+    def counted(self, rows, name, *args, **options):
+        found = save(self, rows, name, *args, **options)
+        stored.append(found.count())
+        return found
+
+    monkeypatch.setattr(Lakehouse, "save", counted)
+    found = repeated_lines(documents(spark, lines + [lines[0] + " end"])).collect()
+    assert [r["removed_lines"] for r in found] == [[0]] and max(stored) < 40 * len(lines)
