@@ -70,6 +70,26 @@ def test_repeated_bytes_match_brute_force(spark):
     assert found[len(texts)] == b""
 
 
+@pytest.mark.parametrize("length", [16, 50])
+def test_repeated_bytes_are_found_in_periodic_texts_and_rows_that_share_an_id(spark, length):
+    rng = random.Random(length)
+    parts = ["ab" * 30, "a" * 70, "abcdefghijklmnopq" * 5, *(sentence(rng, rng.randint(4, 12)) for _ in range(6))]
+    rows = [(rng.randint(0, 25), "".join(p[rng.randint(0, 20):rng.randint(30, 90)] for p in rng.choices(parts, k=4))) for _ in range(40)]
+    rows += [rows[3], (None, parts[0]), (7, None), (30, "é" * 60)]
+    firsts = {}
+    for i, text in rows:
+        data = (text or "").encode()
+        for k in range(len(data) - length + 1 if i is not None else 0):
+            firsts[data[k:k + length]] = min(i, firsts.get(data[k:k + length], i))
+    want = []
+    for i, text in rows:
+        data = (text or "").encode()
+        cut = {k + n for k in range(len(data) - length + 1) for n in range(length) if i is not None and firsts[data[k:k + length]] < i}
+        want.append((str(i), bytes(b for k, b in enumerate(data) if k not in cut)))
+    found = cut_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=length).collect()
+    assert sorted((str(r["doc_id"]), bytes(r["kept"])) for r in found) == sorted(want)
+
+
 def test_benchmark_words_are_found_with_their_places(spark):
     item = "The quick brown fox, jumps over the lazy dog and runs away"
     text = "É: so the QUICK brown fox jumps over the lazy dog and runs off"
