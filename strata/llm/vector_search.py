@@ -152,11 +152,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, store: Lakehouse, k: in
     if parts == 1:
         found = first
     else:
-        longest = rows.groupBy("part").agg(F.max("length").alias("longest"))
-        least = asked.groupBy("block").agg(F.min("needed").alias("least"))
+        # One row per part and per block: these are broadcast, never the vectors, of which each pair of a part and a block gets a copy.
+        longest = rows.where("part > 0").groupBy(F.col("part").alias("searched")).agg(F.max("length").alias("longest"))
+        least = asked.groupBy(F.col("block").alias("asking")).agg(F.min("needed").alias("least"))
         found = first.union(searched(
-            asked.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(parts - 1)))).join(longest, "part").where("longest >= needed"),
-            rows.where("part > 0").withColumn("block", every_block).join(least, "block").where("length >= least")))
+            asked.join(F.broadcast(longest), F.col("longest") >= F.col("needed")).withColumnRenamed("searched", "part"),
+            rows.where("part > 0").join(F.broadcast(least), F.col("length") >= F.col("least")).withColumnRenamed("asking", "block")))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

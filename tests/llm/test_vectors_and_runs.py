@@ -65,6 +65,15 @@ def test_vectors_of_several_lengths_end_in_zeros(spark):
     assert codebook.shape == (3, 4) and rows[0]["codes"] == rows[1]["codes"] and rows[2]["error"] == 0
 
 
+def test_search_sends_no_vectors_to_every_executor(spark, monkeypatch, capsys):
+    """Each part of the vectors needs a copy of the queries; all these copies together fit no single machine."""
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 50)
+    table = embeddings(spark, random_vectors(6, 220))
+    top_products(table, table.where("vec_id % 3 = 0"), Lakehouse.create(spark, "test"), k=5).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastExchange" in plan and "Generate explode" not in plan
+
+
 @pytest.mark.parametrize("block, bucket, width", [(8192, 1024, 4), (50, 16, 4), (50, 16, 2)])
 def test_search_matches_brute_force(spark, monkeypatch, block, bucket, width):
     """Several buckets and blocks, both ways of pruning, and many equal products."""
