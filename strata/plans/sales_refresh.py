@@ -47,18 +47,23 @@ class MonthlySalesReport:
             rows = rows.join(known.select(key, "_writetime"), [key, "_writetime"], "left_anti")
         return self.lake.save(rows, f"silver/{name}/load={load:05d}")
 
-    def _sums(self, upto: int, documents: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame | None:
-        """What the lines touched by new ``documents`` or ``lines`` add to the report, as of load ``upto``."""
+    def _sums(self, upto: int, load: int, documents: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame | None:
+        """What the lines touched by ``documents`` or ``lines``, new in ``load``, add to the report as of load ``upto``."""
         all_lines = self._versions("lines", upto)
         if all_lines is None:
             return None
-        new_document = documents.select("doc_id").distinct().withColumn("__document", F.lit(True))
-        new_line = lines.select("detail_id").distinct().withColumn("__line", F.lit(True))
-        maybe = all_lines.join(new_document, "doc_id", "left_semi").select("detail_id").union(new_line.select("detail_id")).distinct()
-        touched = (current_lines(all_lines.join(maybe, "detail_id", "left_semi"))
-                   .join(new_document, "doc_id", "left").join(new_line, "detail_id", "left").filter("__document OR __line"))
-        theirs = self._versions("documents", upto).join(touched.select("doc_id").distinct(), "doc_id", "left_semi")
-        headers = current_headers(theirs, ["doc_total", "customer_id", "doc_date"]).filter(F.col("doc_total") > 0)
+        headers = self._versions("documents", upto)
+        if upto == load == 1:  # all there is came with this load
+            touched = current_lines(all_lines.filter(F.col("detail_id").isNotNull()))
+        else:
+            new_document = documents.select("doc_id").distinct().withColumn("__document", F.lit(True))
+            new_line = lines.select("detail_id").distinct().withColumn("__line", F.lit(True))
+            maybe = all_lines.join(new_document, "doc_id", "left_semi").select("detail_id").union(new_line.select("detail_id")).distinct()
+            # The joins by line come before those by document, so that the lines are shuffled once for each key.
+            touched = (current_lines(all_lines.join(maybe, "detail_id", "left_semi"))
+                       .join(new_line, "detail_id", "left").join(new_document, "doc_id", "left").filter("__document OR __line"))
+            headers = headers.join(touched.select("doc_id").distinct(), "doc_id", "left_semi")
+        headers = current_headers(headers, ["doc_total", "customer_id", "doc_date"]).filter(F.col("doc_total") > 0)
         amount = net_amount("quantity", "unit_price", "discount_percent").cast("decimal(38,10)")
         groups = (touched.join(headers.select("doc_id", "customer_id", "doc_date"), "doc_id")
                   .join(products.select("product_id", "category"), "product_id")
@@ -78,8 +83,8 @@ class MonthlySalesReport:
         if documents.isEmpty() and lines.isEmpty():
             return self.report()
         customers, products = silver_pharmacy_customers(customers), silver_products(products)
-        change = self._sums(load, documents, lines, customers, products)
-        before = self._sums(load - 1, documents, lines, customers, products)
+        change = self._sums(load, load, documents, lines, customers, products)
+        before = self._sums(load - 1, load, documents, lines, customers, products)
         if before is not None:
             change = change.unionByName(before.withColumns({c: -F.col(c) for c in COUNTS}))
         change = change.groupBy(*GROUP).agg(F.max("customer_name").alias("customer_name"), *[F.sum(c).alias(c) for c in COUNTS])

@@ -17,7 +17,7 @@ from strata.plans.sales_refresh import MonthlySalesReport
 from strata.sinks.tables import SchemaMismatchError, TableSpace
 from strata.sources.files import UnknownFormat, read_csv_like, read_mixed_folder
 from strata.streaming.ingest import EvolvingIngest, SchemaChangeRefused
-from strata.workspace import Lakehouse, committed_batches, new_run_dir, path_exists
+from strata.workspace import Lakehouse, committed_batches, new_run_dir, path_exists, read_table
 
 ORDERS = [("o1", "2024-01-01T10:00:00", "c1"), ("o2", "2024-01-02 11:00:00Z", None), ("o1", "2024-01-01T10:00:00", "c1"),
           (None, "2024-01-01T10:00:00", "c2"), ("o3", "nonsense", "c3")]
@@ -139,6 +139,17 @@ def test_refreshed_sales_equal_a_rebuild(spark):
     assert dates == [{"pills": "01", "creams": "01"}, {"creams": "02"}, {"creams": "03", "pills": "03"}, {"creams": "03", "pills": "03"}]
 
 
+def test_a_first_load_of_sales_is_not_matched_with_itself(spark, small, monkeypatch, capsys):
+    """All lines of a first load count, so looking for the ones it touches would only shuffle them again."""
+    sums, found = MonthlySalesReport._sums, []
+    monkeypatch.setattr(MonthlySalesReport, "_sums", lambda *args: found.append(sums(*args)) or found[-1])
+    tables = [read_table(spark, small, t) for t in ("invoice_header", "invoice_details", "pharmacy_customers", "products")]
+    MonthlySalesReport(spark, Lakehouse.create(spark, "first")).refresh(*tables, dt.date(2025, 1, 1))
+    found[0].explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "LeftSemi" not in plan
+
+
 def test_a_table_gains_the_columns_of_later_files(spark):
     lake = Lakehouse.create(spark, "evolving")
     ingest = EvolvingIngest(spark, lake.path("in"), lake.path("table"), lake.path("ckpt"))
